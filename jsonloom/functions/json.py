@@ -218,6 +218,10 @@ def _scalar_matches(v: Column, p: Any) -> Column:
     raise TypeError(f"unsupported JSON pattern value {p!r}")
 
 
+def _element_contains(sub: Any):
+    return lambda e: _contains(e, sub)
+
+
 def _contains(v: Column, p: Any) -> Column:
     if isinstance(p, dict):
         conds = [kind(v) == "object"]
@@ -225,7 +229,7 @@ def _contains(v: Column, p: Any) -> Column:
         return _all(conds)
     if isinstance(p, list):
         conds = [kind(v) == "array"]
-        conds += [F.exists(as_array(v), lambda e, sub=sub: _contains(e, sub)) for sub in p]
+        conds += [F.exists(as_array(v), _element_contains(sub)) for sub in p]
         return _all(conds)
     return _scalar_matches(v, p)
 

@@ -9,13 +9,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job depends on: instants in UTC, ANSI casts (bad text is an
-# error, not a silent NULL) and JSON objects whose repeated keys keep the last
-# value instead of failing the parse.
+# error, not a silent NULL), JSON objects whose repeated keys keep the last
+# value instead of failing the parse, and VARIANT columns written unshredded.
+# A shredded column stores every number of a path in one inferred type, so an
+# integer beside a decimal reads back as a decimal and the spelling checks
+# (is 71 written as an integer?) would change after a table round trip.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    "spark.sql.variant.writeShredding.enabled": "false",
 }
 
 
