@@ -100,18 +100,25 @@ def unconvertible(objects: DataFrame, pages: DataFrame, doc: str,
 
 
 def walk(df: DataFrame, ids: Sequence[str], doc: str, *, list_step: str | None = None,
-         leaves_only: bool = True) -> DataFrame:
+         leaves_only: bool = True, keep_value: bool = False) -> DataFrame:
     """Descend into objects (by key) and lists (by position) level by level.
 
-    Returns ``ids, path, kind, value`` rows: every leaf (a scalar, an empty
-    object or an empty list) when ``leaves_only``, else every node including
-    the top (empty path).  List steps are the decimal position, or
-    ``list_step`` (such as ``'[]'``) when given.  Depth is unbounded: each level
-    is checkpointed and the loop stops when no container is left.
+    Returns ``ids, path, keys, key, kind, value`` rows: every leaf (a scalar,
+    an empty object or an empty list) when ``leaves_only``, else every node
+    including the top (empty path).  ``path`` holds every step, list steps
+    as the decimal position or ``list_step`` (such as ``'[]'``) when given;
+    ``keys`` holds only the object keys; ``key`` is the member key of the node
+    (NULL for list elements and the top).  ``value`` is the node as JSON text,
+    and with ``keep_value`` the VARIANT ``v`` is kept too.  Depth is
+    unbounded: each level is checkpointed and the loop stops when no
+    container is left.
     """
     ids = list(ids)
-    cur = df.select(*ids, F.array().cast("array<string>").alias("path"), F.col(doc).alias("v"))
+    empty = F.array().cast("array<string>")
+    cur = df.select(*ids, empty.alias("path"), empty.alias("keys"),
+                    F.lit(None).cast("string").alias("key"), F.col(doc).alias("v"))
     cur = cur.filter(F.col("v").isNotNull())
+    carried = [*ids, "path", "keys", "key"]
     found = []
     while True:
         k = cur.withColumn("kind", kind("v"))
@@ -122,13 +129,16 @@ def walk(df: DataFrame, ids: Sequence[str], doc: str, *, list_step: str | None =
                             | (F.coalesce(F.size(as_object("v")), F.size(as_array("v"))) == 0))
         else:
             node = k
-        found.append(node.select(*ids, "path", "kind", json_text("v").alias("value")))
-        from_obj = obj.select(*ids, "path", F.explode(as_object("v")).alias("_s", "_c"))
-        from_arr = arr.select(*ids, "path", F.posexplode(as_array("v")).alias("_i", "_c"))
+        out = [*carried, "kind", json_text("v").alias("value")]
+        found.append(node.select(*out, *(["v"] if keep_value else [])))
+        from_obj = obj.select(*ids, "path", "keys", F.explode(as_object("v")).alias("_s", "_c"))
+        from_arr = arr.select(*ids, "path", "keys", F.posexplode(as_array("v")).alias("_i", "_c"))
         step_arr = F.lit(list_step) if list_step is not None else F.col("_i").cast("string")
         nxt = (from_obj.select(*ids, F.concat("path", F.array("_s")).alias("path"),
-                               F.col("_c").alias("v"))
+                               F.concat("keys", F.array("_s")).alias("keys"),
+                               F.col("_s").alias("key"), F.col("_c").alias("v"))
                .unionByName(from_arr.select(*ids, F.concat("path", F.array(step_arr)).alias("path"),
+                                            "keys", F.lit(None).cast("string").alias("key"),
                                             F.col("_c").alias("v"))))
         nxt = nxt.checkpoint(eager=True)
         if nxt.isEmpty():
@@ -137,9 +147,11 @@ def walk(df: DataFrame, ids: Sequence[str], doc: str, *, list_step: str | None =
     return reduce(lambda a, b: a.unionByName(b), found)
 
 
-def path_profile(df: DataFrame, ids: Sequence[str], doc: str, feed: str) -> DataFrame:
-    """Per path (``'[]'`` for any list element) and kind: documents holding it."""
+def path_profile(df: DataFrame, ids: Sequence[str], doc: str,
+                 group: Sequence[str] = ("feed",)) -> DataFrame:
+    """Per ``group``, path (``'[]'`` for any list element) and kind: the number
+    of documents (distinct ``ids``) in which the path holds that kind."""
     nodes = walk(df, ids, doc, list_step="[]", leaves_only=False)
     per_doc = nodes.select(*ids, "path", "kind").distinct()
-    return per_doc.groupBy("path", "kind").agg(F.count(F.lit(1)).alias("n_docs")).select(
-        F.lit(feed).alias("feed"), "path", "kind", "n_docs")
+    return per_doc.groupBy(*group, "path", "kind").agg(
+        F.count(F.lit(1)).alias("n_docs")).select(*group, "path", "kind", "n_docs")

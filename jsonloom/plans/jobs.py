@@ -51,14 +51,17 @@ ANALYSIS_COLUMNS = ("id", "position_title", "minimum", "maximum", "start_date",
 PAGE_REASONS = ("no_response", "http_error", "not_json", "not_array")
 
 
-def validate_pages(pages: DataFrame) -> DataFrame:
+def validate_pages(pages: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per fetch: the parsed page when it is good, else the first reason.
 
     Reasons in order: ``no_response`` (NULL body), ``http_error`` (status not
-    200), ``not_json`` (not exactly one JSON value), ``not_array``.
+    200), ``not_json`` (not exactly one JSON value), ``not_array``.  Rows that
+    share a fetch_id are copies; with ``dedupe`` one of them is kept.
     """
     doc = parse_valid(F.col("response"))
-    checked = pages.dropDuplicates(["fetch_id"]).select(
+    if dedupe:
+        pages = pages.dropDuplicates(["fetch_id"])
+    checked = pages.select(
         "fetch_id", "search_query", "page_from", "page_size", "http_status", "response",
         "captured_at", "captured_by", doc.alias("doc"))
     reason = (F.when(F.col("response").isNull(), "no_response")
