@@ -234,7 +234,8 @@ def find_unconvertible_postings(spark: SparkSession, data_dir: str) -> DataFrame
     r = JobsRun.from_dir(spark, data_dir)
     checks = {"minimum": convert.int_exact, "maximum": convert.int_exact,
               "start_date": convert.date, "end_date": convert.date}
-    return unconvertible(r.objects, r.good_pages, "posting", checks)
+    pages = r.validated.filter(F.col("reason").isNull()).select("fetch_id", "response")
+    return unconvertible(r.objects, pages, "posting", checks)
 
 
 def jobs_typed(spark: SparkSession, data_dir: str) -> DataFrame:
