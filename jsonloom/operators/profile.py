@@ -73,7 +73,8 @@ def unconvertible(objects: DataFrame, pages: DataFrame, doc: str,
     """Members that fail their typed conversion, with the raw text from the page.
 
     ``objects`` has ``fetch_id, pos, posting_id`` and the parsed ``doc``;
-    ``pages`` has ``fetch_id`` and the page text ``response``.  A VARIANT
+    ``pages`` has ``fetch_id`` and the page text ``response`` (copies of a
+    page may repeat; only pages holding a failure are read).  A VARIANT
     normalises number spelling (``98000.0`` reads back as ``98000``), so the
     raw value is taken from the page text, which is parsed once per page
     holding a failure.
@@ -88,7 +89,9 @@ def unconvertible(objects: DataFrame, pages: DataFrame, doc: str,
     fails = reduce(lambda a, b: a.unionByName(b), parts)
     per_page = fails.groupBy("fetch_id").agg(
         F.collect_list(F.struct("pos", "posting_id", "field", "_k", "_j")).alias("_items"))
-    texts = pages.select("fetch_id", F.from_json("response", "array<string>").alias("_raw"))
+    texts = (pages.join(per_page.select("fetch_id"), "fetch_id", "left_semi")
+             .dropDuplicates(["fetch_id"])
+             .select("fetch_id", F.from_json("response", "array<string>").alias("_raw")))
     hit = per_page.join(texts, "fetch_id").select(
         "fetch_id", "_raw", F.explode("_items").alias("_it"))
     raw_member = F.from_json(F.element_at("_raw", F.col("_it.pos") + 1), "map<string,string>")

@@ -95,14 +95,18 @@ class JobsRun:
 
     @cached_property
     def validated(self) -> DataFrame:
-        checked = self.run.write(validate_pages(self.landed), "pages_checked")
-        self.run.write(checked.filter(F.col("reason").isNotNull()).drop("doc"),
-                       "pages_quarantine")
-        return checked
+        """All pages with their check; good ones also under ``good_pages``."""
+        checked = validate_pages(self.landed).withColumn("bad", F.col("reason").isNotNull())
+        good, bad = self.run.write_split(
+            checked.withColumn("doc", F.when(~F.col("bad"), F.col("doc")))
+            .withColumn("response", F.when(F.col("bad"), F.col("response"))), "pages", "bad")
+        self._good = good
+        return good.unionByName(bad)
 
     @cached_property
     def good_pages(self) -> DataFrame:
-        return self.validated.filter(F.col("reason").isNull()).drop("response")
+        self.validated
+        return self._good.drop("response")
 
     @cached_property
     def postings(self) -> DataFrame:
@@ -125,13 +129,17 @@ class JobsRun:
 
     @cached_property
     def jobs(self) -> DataFrame:
-        """Typed jobs; ``locations`` stays a VARIANT (NULL for JSON null)."""
-        good, bad = split_failed(self._typed())
-        self.run.write(bad.select("fetch_id", "pos", "id", "failed_fields"), "jobs_quarantine")
+        """Typed jobs; ``locations`` stays a VARIANT (NULL for JSON null).
+
+        Postings with a failing field land in the ``quarantined=true`` part
+        of the same table, with the names of the failing fields.
+        """
         cols = ["fetch_id", "pos", *[f.name for f in JOB_FIELDS],
                 F.when(kind("locations_v") != "null", F.col("locations_v")).alias("locations"),
-                "captured_at", "captured_by"]
-        return self.run.write(good.select(*cols), "jobs")
+                "captured_at", "captured_by", "failed_fields",
+                (F.size("failed_fields") > 0).alias("quarantined")]
+        good, _ = self.run.write_split(self._typed().select(*cols), "jobs", "quarantined")
+        return good.drop("failed_fields")
 
     def jobs_strict(self) -> DataFrame:
         """Typed jobs that fail the whole load on the first value that doesn't convert."""
@@ -234,7 +242,7 @@ def find_unconvertible_postings(spark: SparkSession, data_dir: str) -> DataFrame
     r = JobsRun.from_dir(spark, data_dir)
     checks = {"minimum": convert.int_exact, "maximum": convert.int_exact,
               "start_date": convert.date, "end_date": convert.date}
-    pages = r.validated.filter(F.col("reason").isNull()).select("fetch_id", "response")
+    pages = r.landed.select("fetch_id", "response")
     return unconvertible(r.objects, pages, "posting", checks)
 
 

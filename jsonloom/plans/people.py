@@ -49,15 +49,18 @@ class PeopleRun:
 
     @cached_property
     def lines(self) -> DataFrame:
+        """Every line checked; invalid lines are kept unchanged in the quarantine part."""
         checked = self.raw.select("line_id", "source_file", "line_no", "text_json",
                                   parse_valid("text_json").alias("doc"))
-        checked = self.run.write(checked, "lines_checked")
-        self.run.write(checked.filter(F.col("doc").isNull()).drop("doc"), "lines_quarantine")
-        return checked
+        good, bad = self.run.write_split(checked.withColumn("invalid", F.col("doc").isNull()),
+                                         "lines", "invalid")
+        self._valid = good
+        return good.unionByName(bad)
 
     @cached_property
     def valid(self) -> DataFrame:
-        return self.lines.filter(F.col("doc").isNotNull())
+        self.lines
+        return self._valid
 
     @cached_property
     def persons(self) -> DataFrame:
@@ -88,10 +91,10 @@ class PeopleRun:
 
     @cached_property
     def people(self) -> DataFrame:
-        typed = self.typed_all
         too_wide = (F.col("gender_kind") == "string") & (F.char_length("gender") > 1)
-        self.run.write(typed.filter(too_wide), "people_quarantine")
-        return self.run.write(typed.filter(~too_wide).drop("gender_kind"), "people")
+        good, _ = self.run.write_split(self.typed_all.withColumn("quarantined", too_wide),
+                                       "people", "quarantined")
+        return good.drop("gender_kind")
 
 
 PEOPLE_COLUMNS = ("line_id", "pos", "id", "last_name", "first_name", "email", "phone", "gender",

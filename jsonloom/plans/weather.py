@@ -102,14 +102,17 @@ class WeatherRun:
 
     @cached_property
     def envelopes(self) -> DataFrame:
-        checked = self.run.write(validate_envelopes(self.landed), "envelopes")
-        self.run.write(checked.filter(F.col("reason").isNotNull()).drop("doc"),
-                       "envelopes_quarantine")
-        return checked
+        checked = validate_envelopes(self.landed).withColumn("bad", F.col("reason").isNotNull())
+        good, bad = self.run.write_split(
+            checked.withColumn("response", F.when(F.col("bad"), F.col("response"))),
+            "envelopes", "bad")
+        self._good = good
+        return good.unionByName(bad)
 
     @cached_property
     def good(self) -> DataFrame:
-        return self.envelopes.filter(F.col("reason").isNull())
+        self.envelopes
+        return self._good
 
     @cached_property
     def observations(self) -> DataFrame:
@@ -151,19 +154,27 @@ class WeatherRun:
 
     @cached_property
     def measures(self) -> DataFrame:
+        """Measures of observations with a city, numbered 1..n.
+
+        The main measurements are typed and numbered first; wind and cloud
+        columns are then added and back-filled from the observations by id.
+        An observation with any field that does not convert is quarantined.
+        """
         with_city = self.linked.filter(F.col("city").isNotNull())
         typed = populate(with_city, "city_data", MAIN_MEASURES + LATER_MEASURES,
                          keep=[F.col("id").alias("weather_api_data_id"),
                                F.col("city").alias("city_id")])
-        good, bad = split_failed(typed)
-        self.run.write(bad, "measures_quarantine")
-        main = good.select("weather_api_data_id", "city_id", *[f.name for f in MAIN_MEASURES])
+        typed = typed.withColumn("quarantined", F.size("failed_fields") > 0)
+        good, _ = self.run.write_split(typed, "measures_typed", "quarantined")
+        # The typed table is stored, so numbering its scan needs no checkpoint.
+        main = dense_ids(good.select("weather_api_data_id", "city_id",
+                                     *[f.name for f in MAIN_MEASURES]), stable_input=True)
         main = add_columns(main, {"wind_deg": "double", "wind_speed": "double",
                                   "cloudiness_pct": "int"})
         later = good.select("weather_api_data_id", *[f.name for f in LATER_MEASURES])
         filled = update_from(main, later, ["weather_api_data_id"],
                              {f.name: F.col(f.name) for f in LATER_MEASURES})
-        return self.run.write(dense_ids(filled).select(*MEASURE_COLUMNS), "measures")
+        return self.run.write(filled.select(*MEASURE_COLUMNS), "measures")
 
     def _condition_elements(self) -> DataFrame:
         return elements(self.linked, field("city_data", "weather"), keep=["id", "city"],
@@ -188,7 +199,8 @@ class WeatherRun:
         rows = self._condition_elements().select(
             F.col("city").alias("city_id"),
             F.try_variant_get(field("cond", "id"), "$", "int").alias("weather_forecast_id"))
-        return self.run.write(dense_ids(rows).select("id", "city_id", "weather_forecast_id"),
+        numbered = dense_ids(rows, stable_input=True)
+        return self.run.write(numbered.select("id", "city_id", "weather_forecast_id"),
                               "condition_bridge")
 
     @cached_property

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job depends on: instants in UTC, ANSI casts (bad text is an
 # error, not a silent NULL), JSON objects whose repeated keys keep the last
@@ -77,8 +78,37 @@ class Run:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
+    def write_split(self, df: DataFrame, table: str, flag: str) -> tuple[DataFrame, DataFrame]:
+        """Write ``df`` once, partitioned by the boolean ``flag`` column.
+
+        Returns the rows where ``flag`` is false and where it is true, each
+        read back with partition pruning: one pass computes both the table
+        and its quarantine.
+        """
+        target = self.path(table)
+        df.write.partitionBy(flag).parquet(target)
+        stored = self.spark.read.parquet(target)
+        kept = [c for c in stored.columns if c != flag]
+        # Partition values come back as text ("true"/"false").
+        is_set = F.col(flag).cast("boolean")
+        return stored.filter(~is_set).select(*kept), stored.filter(is_set).select(*kept)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read landed table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     configure(spark)
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return spread(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core of the cluster.
+
+    A landing table of a few files (one row group each) scans as a few
+    tasks, and parsing whole responses is the costly step, so such a small
+    table is redistributed round-robin.  Tables large enough to split into
+    many partitions are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
