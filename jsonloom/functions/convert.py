@@ -1,18 +1,24 @@
 """Strict conversions of JSON members to SQL types.
 
-Each converter returns ``(value, failed)``: the converted column, and a boolean
-that is true when the member is present and not JSON null but does not
-convert.  Jobs use ``failed`` to quarantine rows or to stop a strict load, so
-a bad value never turns into a silent NULL.
+A converter maps a member (a VARIANT) and its type name (the text of
+``schema_of_variant`` of the member, computed once) to the converted value,
+or NULL when the member does not convert.  A member fails when it is present
+and not JSON null but converts to NULL; jobs use that to quarantine rows or
+to stop a strict load, so a bad value never turns into a silent NULL.
+
+``convert(v, to)`` gives ``(value, failed)`` for one-off use;
+``jsonloom.operators.records`` stages the same steps for whole records so
+that each member is extracted and inspected only once.
 """
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jsonloom.functions.json import is_integer_number, kind
-
+Converter = Callable[[Column, Column], Column]
 Converted = tuple[Column, Column]
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
@@ -20,93 +26,103 @@ _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Text that a SQL cast reads as a number: optional sign, digits with an
 # optional fraction, optional exponent, nothing else.
 _NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Type names of numbers written without decimal point or exponent: a VARIANT
+# keeps those as integers, while 98000.0 becomes a decimal and 1e2 a double.
+_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
+def is_string(s: Column) -> Column:
+    return s == "STRING"
+
 
+def is_number(s: Column) -> Column:
+    return s.isin(*_INTEGER_TYPES) | s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT")
 
-def _present(v: Column) -> Column:
-    return v.isNotNull() & (kind(v) != "null")
 
+def is_integer(s: Column) -> Column:
+    return s.isin(*_INTEGER_TYPES)
 
-def _failed(v: Column, value: Column) -> Column:
-    return _present(v) & value.isNull()
 
+def present(s: Column) -> Column:
+    """The member exists and is not JSON null."""
+    return s.isNotNull() & (s != "VOID")
 
-def text(v: Column) -> Converted:
-    """Unquoted text; never fails (other kinds keep their JSON spelling)."""
-    value = F.when(_present(v), F.try_variant_get(v, "$", "string"))
-    return value, F.lit(False)
 
+def _as_string(v: Column) -> Column:
+    return F.try_variant_get(v, "$", "string")
 
-def json(v: Column) -> Converted:
-    """JSON text of the member; never fails."""
-    return F.when(_present(v), F.to_json(v)), F.lit(False)
 
+def text(v: Column, s: Column) -> Column:
+    """Unquoted text; other kinds keep their JSON spelling.  Never fails."""
+    return F.when(present(s), _as_string(v))
 
-def int_exact(v: Column) -> Converted:
+
+def json(v: Column, s: Column) -> Column:
+    """JSON text of the member.  Never fails."""
+    return F.when(present(s), F.to_json(v))
+
+
+def int_exact(v: Column, s: Column) -> Column:
     """32-bit integer from a number written as an integer or from integer text.
 
     ``98000.0``, ``1e2``, ``"7.5"``, booleans, lists and objects fail, as do
     values outside the 32-bit range.
     """
-    k = kind(v)
-    s = F.try_variant_get(v, "$", "string")
-    value = (F.when((k == "number") & is_integer_number(v), F.try_variant_get(v, "$", "int"))
-             .when((k == "string") & s.rlike(_INT_TEXT), s.try_cast("int")))
-    return value, _failed(v, value)
+    return (F.when(is_integer(s), F.try_variant_get(v, "$", "int"))
+            .when(is_string(s) & _as_string(v).rlike(_INT_TEXT), _as_string(v).try_cast("int")))
 
 
-def repair_integer_text(s: Column) -> Column:
+def repair_integer_text(t: Column) -> Column:
     """Integer from staged text: numeric text is truncated toward zero.
 
     ``98000.75`` gives 98000 and ``-1.9`` gives -1; the text passes through a
     decimal, never a double, so large values keep every digit.  Other text and
     values outside the 32-bit range give NULL.
     """
-    t = F.trim(s)
+    t = F.trim(t)
     return F.when(t.rlike(_NUMBER_TEXT), t.try_cast("decimal(38,10)").try_cast("int"))
 
 
-def int_truncated(v: Column) -> Converted:
+def int_truncated(v: Column, s: Column) -> Column:
     """32-bit integer from any number or numeric text, truncated toward zero.
 
     The member is staged as text (numbers in their JSON spelling, text
     unquoted), then repaired with ``repair_integer_text``.  Booleans, lists,
     objects, other text and values outside the 32-bit range fail.
     """
-    k = kind(v)
-    staged = F.when(k.isin("number", "string"), F.try_variant_get(v, "$", "string"))
-    value = repair_integer_text(staged)
-    return value, _failed(v, value)
+    return F.when(is_number(s) | is_string(s), repair_integer_text(_as_string(v)))
 
 
-def int_written(v: Column) -> Converted:
+def int_written(v: Column, s: Column) -> Column:
     """32-bit integer only from a number written as an integer (``71.0`` fails)."""
-    value = F.when((kind(v) == "number") & is_integer_number(v), F.try_variant_get(v, "$", "int"))
-    return value, _failed(v, value)
+    return F.when(is_integer(s), F.try_variant_get(v, "$", "int"))
 
 
-def long_written(v: Column) -> Converted:
+def long_written(v: Column, s: Column) -> Column:
     """64-bit integer only from a number written as an integer."""
-    value = F.when((kind(v) == "number") & is_integer_number(v), F.try_variant_get(v, "$", "bigint"))
-    return value, _failed(v, value)
+    return F.when(is_integer(s), F.try_variant_get(v, "$", "bigint"))
 
 
-def double(v: Column) -> Converted:
+def double(v: Column, s: Column) -> Column:
     """Double from a number, or from numeric text."""
-    k = kind(v)
-    value = (F.when(k == "number", F.try_variant_get(v, "$", "double"))
-             .when((k == "string") & F.trim(F.try_variant_get(v, "$", "string")).rlike(_NUMBER_TEXT),
-                   F.try_variant_get(v, "$", "double")))
-    return value, _failed(v, value)
+    return (F.when(is_number(s), F.try_variant_get(v, "$", "double"))
+            .when(is_string(s) & F.trim(_as_string(v)).rlike(_NUMBER_TEXT),
+                  F.try_variant_get(v, "$", "double")))
 
 
-def date(v: Column) -> Converted:
+def date(v: Column, s: Column) -> Column:
     """Date from ``yyyy-MM-dd`` text naming a real calendar day."""
-    s = F.try_variant_get(v, "$", "string")
-    value = F.when((kind(v) == "string") & s.rlike(_DATE_TEXT), F.try_to_date(s, "yyyy-MM-dd"))
-    return value, _failed(v, value)
+    return F.when(is_string(s) & _as_string(v).rlike(_DATE_TEXT),
+                  F.try_to_date(_as_string(v), "yyyy-MM-dd"))
 
 
-def epoch_timestamp(v: Column) -> Converted:
+def epoch_timestamp(v: Column, s: Column) -> Column:
     """Instant from whole Unix seconds."""
-    secs, failed = long_written(v)
-    return F.timestamp_seconds(secs), failed
+    return F.timestamp_seconds(long_written(v, s))
+
+
+def convert(v: Column, to: Converter) -> Converted:
+    """``(value, failed)`` of converting member ``v`` with ``to``."""
+    s = F.schema_of_variant(v)
+    value = to(v, s)
+    return value, present(s) & value.isNull()

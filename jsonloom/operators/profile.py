@@ -9,7 +9,7 @@ by level.
 from __future__ import annotations
 
 from functools import reduce
-from typing import Callable, Sequence
+from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ def suggest_types(df: DataFrame, doc: str) -> DataFrame:
         every(F.try_variant_get("_v", "$", "int").isNotNull()).alias("_int32"),
         every(F.col("_k") == "boolean").alias("_bool"),
         every(F.col("_k") == "string").alias("_str"),
-        every(convert.date(F.col("_v"))[0].isNotNull()).alias("_date"),
+        every(convert.convert(F.col("_v"), convert.date)[0].isNotNull()).alias("_date"),
     )
     suggested = (F.when(F.col("_n") == 0, F.lit(None).cast("string"))
                  .when(F.col("_nested"), "json")
@@ -69,7 +69,7 @@ def suggest_types(df: DataFrame, doc: str) -> DataFrame:
 
 
 def unconvertible(objects: DataFrame, pages: DataFrame, doc: str,
-                  checks: dict[str, Callable[[Column], convert.Converted]]) -> DataFrame:
+                  checks: dict[str, convert.Converter]) -> DataFrame:
     """Members that fail their typed conversion, with the raw text from the page.
 
     ``objects`` has ``fetch_id, pos, posting_id`` and the parsed ``doc``;
@@ -82,7 +82,7 @@ def unconvertible(objects: DataFrame, pages: DataFrame, doc: str,
     parts = []
     for name, check in checks.items():
         v = field(F.col(doc), name)
-        _, failed = check(v)
+        _, failed = convert.convert(v, check)
         parts.append(objects.filter(failed).select(
             "fetch_id", "pos", "posting_id", F.lit(name).alias("field"),
             kind(v).alias("_k"), json_text(v).alias("_j")))

@@ -9,7 +9,7 @@ extra keys are ignored.  Values that do not convert are either quarantined
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Callable, Sequence
+from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,25 +24,39 @@ FAILED = "failed_fields"
 class Field:
     name: str
     steps: tuple[str, ...]
-    to: Callable[[Column], convert.Converted] = convert.text
+    to: convert.Converter = convert.text
 
     @classmethod
     def of(cls, name: str, source: str | None = None, to=convert.text) -> "Field":
         return cls(name, tuple((source or name).split(".")), to)
 
 
-def _converted(doc: Column, fields: Sequence[Field]):
-    pairs = [(f, f.to(path(doc, f.steps))) for f in fields]
-    values = [value.alias(f.name) for f, (value, _) in pairs]
-    failed = F.filter(F.array(*[F.when(bad, F.lit(f.name)) for f, (_, bad) in pairs]),
-                      lambda x: x.isNotNull())
-    return values, failed
+def _staged(df: DataFrame, doc: str, fields: Sequence[Field], keep: Sequence) -> DataFrame:
+    """Member, type name and value of every field, each computed once.
 
-
-def populate(df: DataFrame, doc: str, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
+    Three projections: extract the members, take their type names, convert.
+    Spark does not merge a projection into the next when that would repeat a
+    costly expression, so each step runs once per row.
+    """
+    members = df.select(*keep, *[path(F.col(doc), f.steps).alias(f"_m{i}")
+                                 for i, f in enumerate(fields)])
+    carry = [c for c in members.columns if not c.startswith("_m")]
+    typed = members.select(*carry, *[F.col(f"_m{i}") for i in range(len(fields))],
+                           *[F.schema_of_variant(f"_m{i}").alias(f"_s{i}")
+                             for i in range(len(fields))])
+    return typed.select(*carry, *[F.col(f"_s{i}") for i in range(len(fields))],
+                        *[f.to(F.col(f"_m{i}"), F.col(f"_s{i}")).alias(f.name)
+                          for i, f in enumerate(fields)])
+
+
+def populate(df: DataFrame, doc: str, fields: Sequence[Field], keep: Sequence = ()) -> DataFrame:
     """Convert ``doc`` into the typed ``fields`` plus a ``failed_fields`` list."""
-    values, failed = _converted(F.col(doc), fields)
-    return df.select(*keep, *values, failed.alias(FAILED))
+    staged = _staged(df, doc, fields, keep)
+    failed = F.filter(F.array(*[
+        F.when(convert.present(F.col(f"_s{i}")) & F.col(f.name).isNull(), F.lit(f.name))
+        for i, f in enumerate(fields)]), lambda x: x.isNotNull())
+    out = [c for c in staged.columns if not c.startswith("_s")]
+    return staged.select(*out, failed.alias(FAILED))
 
 
 def split_failed(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -53,16 +67,17 @@ def split_failed(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def populate_strict(df: DataFrame, doc: str, fields: Sequence[Field],
-                    keep: Sequence[str] = (), label: Sequence[str] = ()) -> DataFrame:
+                    keep: Sequence = (), label: Sequence[str] = ()) -> DataFrame:
     """Convert like ``populate``, but fail the query on the first bad value.
 
-    The error names the fields and the ``label`` columns of the row.  Spark is
+    The error names the field and the ``label`` columns of the row.  Spark is
     lazy, so the load only fails once its rows are computed, for example
     when the table is written.
     """
-    pairs = [(f, f.to(path(F.col(doc), f.steps))) for f in fields]
+    staged = _staged(df, doc, fields, keep)
     where = F.concat_ws(", ", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in label])
-    values = [F.when(bad, F.raise_error(F.concat(
-        F.lit(f"value of {f.name} does not convert at "), where))).otherwise(value).alias(f.name)
-        for f, (value, bad) in pairs]
-    return df.select(*keep, *values)
+    values = [F.when(convert.present(F.col(f"_s{i}")) & F.col(f.name).isNull(),
+                     F.raise_error(F.concat(F.lit(f"value of {f.name} does not convert at "), where)))
+              .otherwise(F.col(f.name)).alias(f.name) for i, f in enumerate(fields)]
+    out = [c for c in staged.columns if not c.startswith("_s") and c not in {f.name for f in fields}]
+    return staged.select(*out, *values)

@@ -273,10 +273,15 @@ def count_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct location elements (2% standard error)."""
+    """HyperLogLog++ estimate of the distinct location elements.
+
+    A 1% standard error keeps the estimate within 5% of the exact count with
+    overwhelming probability; the sketches merge across partitions, so the
+    result does not depend on how the input is split.
+    """
     el = elements(JobsRun.from_dir(spark, data_dir).jobs.filter(kind("locations") == "array"),
                   "locations", value="e")
-    return el.agg(F.approx_count_distinct(json_text("e"), rsd=0.02).cast("double")
+    return el.agg(F.approx_count_distinct(json_text("e"), rsd=0.01).cast("double")
                   .alias("n_locations_est"))
 
 

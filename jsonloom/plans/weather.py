@@ -135,13 +135,13 @@ class WeatherRun:
             ["city_name", "lat", "lon"], [F.col("city")], highest=False)
         obs = self.observations.select(
             "id", "fetch_id", "pos", "city_data", "captured_at", "captured_by",
-            convert.text(field("city_data", "name"))[0].alias("_name"),
+            convert.convert(field("city_data", "name"), convert.text)[0].alias("_name"),
             F.try_variant_get(field("city_data", "coord"), "$.lat", "double").alias("_lat"),
             F.try_variant_get(field("city_data", "coord"), "$.lon", "double").alias("_lon"))
         joined = obs.join(first_city, (obs["_name"] == first_city["city_name"])
                           & (obs["_lat"] == first_city["lat"]) & (obs["_lon"] == first_city["lon"]),
                           "left")
-        ts, bad_ts = convert.epoch_timestamp(field("city_data", "dt"))
+        ts, bad_ts = convert.convert(field("city_data", "dt"), convert.epoch_timestamp)
         out = joined.select("id", "fetch_id", "pos", "city_data", "captured_at", "captured_by",
                             "city", F.when(bad_ts, F.raise_error(F.concat(
                                 F.lit("dt is not whole seconds in observation "),
@@ -185,13 +185,13 @@ class WeatherRun:
         distinct = (self._condition_elements()
                     .select(json_text("cond").alias("_j")).distinct()
                     .select(F.parse_json("_j").alias("cond")))
-        icon = convert.text(field("cond", "icon"))[0]
+        icon = convert.convert(field("cond", "icon"), convert.text)[0]
         out = distinct.select(
             F.try_variant_get(field("cond", "id"), "$", "int").alias("id"),
             icon.alias("icon_id"),
             F.concat(F.lit(ICON_PREFIX), icon, F.lit(".png")).alias("icon_url"),
-            convert.text(field("cond", "main"))[0].alias("category"),
-            convert.text(field("cond", "description"))[0].alias("description"))
+            convert.convert(field("cond", "main"), convert.text)[0].alias("category"),
+            convert.convert(field("cond", "description"), convert.text)[0].alias("description"))
         return self.run.write(out, "conditions")
 
     @cached_property

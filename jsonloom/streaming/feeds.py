@@ -111,19 +111,17 @@ def type_observation(messages: DataFrame) -> DataFrame:
         v = field(doc, steps[0])
         for s in steps[1:]:
             v = field(v, s)
-        return convert.double(v)[0]
+        return convert.convert(v, convert.double)[0]
 
     return messages.select(
         "msg_id",
-        convert.long_written(field(doc, "id"))[0].alias("city_api_id"),
-        F.when(kind(field(doc, "name")) == "string",
-               F.try_variant_get(field(doc, "name"), "$", "string")).alias("city_name"),
-        F.when(kind(field(field(doc, "sys"), "country")) == "string",
-               F.try_variant_get(field(field(doc, "sys"), "country"), "$", "string")).alias("country"),
+        convert.convert(field(doc, "id"), convert.long_written)[0].alias("city_api_id"),
+        convert.convert(field(doc, "name"), convert.text)[0].alias("city_name"),
+        convert.convert(field(field(doc, "sys"), "country"), convert.text)[0].alias("country"),
         num("coord", "lat").alias("lat"), num("coord", "lon").alias("lon"),
         num("main", "temp").alias("temp"), num("main", "pressure").alias("pressure"),
         num("main", "humidity").alias("humidity"),
-        convert.epoch_timestamp(field(doc, "dt"))[0].alias("obs_ts"),
+        convert.convert(field(doc, "dt"), convert.epoch_timestamp)[0].alias("obs_ts"),
         "published_at")
 
 

@@ -134,8 +134,8 @@ def test_containment_matches_model(spark, pairs):
 def test_conversions(spark):
     texts = ['{"n":7.5}', '{"n":"7"}', '{"n":7.0}', '{"n":12345678.0}', '{"n":-1.9}',
              '{"n":true}', '{"n":3000000000}', '{"n":null}', "{}"]
-    rows = evaluate(spark, texts, *convert.int_exact(field("v", "n")),
-                    *convert.int_truncated(field("v", "n")))
+    rows = evaluate(spark, texts, *convert.convert(field("v", "n"), convert.int_exact),
+                    *convert.convert(field("v", "n"), convert.int_truncated))
     assert rows[0] == (None, True, 7, False)
     assert rows[1] == (7, False, 7, False)
     assert rows[2] == (None, True, 7, False)
@@ -149,7 +149,7 @@ def test_conversions(spark):
 
 def test_dates(spark):
     rows = evaluate(spark, ['{"d":"2026-04-31"}', '{"d":"2026-04-30"}', '{"d":20260430}',
-                            '{"d":"2026-4-30"}'], *convert.date(field("v", "d")))
+                            '{"d":"2026-4-30"}'], *convert.convert(field("v", "d"), convert.date))
     assert [r[1] for r in rows] == [True, False, True, True]
 
 
