@@ -13,6 +13,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def drop_copies(df: DataFrame, key: str, max_broadcast_rows: int | None = None) -> DataFrame:
+    """Keep one row of each group of identical rows that share ``key``.
+
+    Only the key column is shuffled to find repeated keys; rows whose key is
+    unique pass through without moving.  The repeated keys are broadcast when
+    their counted number is within the broadcast limit, else joined by
+    shuffle; only the repeated rows themselves are de-duplicated by shuffle.
+    """
+    from jsonloom.sources.tables import broadcast_if_small
+    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
+                .filter(F.col("_copies") > 1).select(key))
+    repeated = broadcast_if_small(repeated.checkpoint(eager=True), max_broadcast_rows)
+    single = df.join(repeated, key, "left_anti")
+    copies = df.join(repeated, key, "left_semi").dropDuplicates([key])
+    return single.unionByName(copies)
+
+
 def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], *,
                  highest: bool, count_as: str | None = None) -> DataFrame:
     """Keep one row per key: the lowest (or highest) by ``order``.

@@ -103,7 +103,8 @@ def unconvertible(objects: DataFrame, pages: DataFrame, doc: str,
 
 
 def walk(df: DataFrame, ids: Sequence[str], doc: str, *, list_step: str | None = None,
-         leaves_only: bool = True, keep_value: bool = False) -> DataFrame:
+         leaves_only: bool = True, keep_value: bool = False,
+         depth: int | None = None) -> DataFrame:
     """Descend into objects (by key) and lists (by position) level by level.
 
     Returns ``ids, path, keys, key, kind, value`` rows: every leaf (a scalar,
@@ -114,7 +115,8 @@ def walk(df: DataFrame, ids: Sequence[str], doc: str, *, list_step: str | None =
     (NULL for list elements and the top).  ``value`` is the node as JSON text,
     and with ``keep_value`` the VARIANT ``v`` is kept too.  Depth is
     unbounded: each level is checkpointed and the loop stops when no
-    container is left.
+    container is left.  When the greatest ``depth`` is known in advance (a
+    literal pattern), the levels are unrolled into one plan instead.
     """
     ids = list(ids)
     empty = F.array().cast("array<string>")
@@ -123,6 +125,7 @@ def walk(df: DataFrame, ids: Sequence[str], doc: str, *, list_step: str | None =
     cur = cur.filter(F.col("v").isNotNull())
     carried = [*ids, "path", "keys", "key"]
     found = []
+    level = 0
     while True:
         k = cur.withColumn("kind", kind("v"))
         obj = k.filter((F.col("kind") == "object") & (F.size(as_object("v")) > 0))
@@ -143,9 +146,14 @@ def walk(df: DataFrame, ids: Sequence[str], doc: str, *, list_step: str | None =
                .unionByName(from_arr.select(*ids, F.concat("path", F.array(step_arr)).alias("path"),
                                             "keys", F.lit(None).cast("string").alias("key"),
                                             F.col("_c").alias("v"))))
-        nxt = nxt.checkpoint(eager=True)
-        if nxt.isEmpty():
-            break
+        level += 1
+        if depth is not None:
+            if level > depth:
+                break
+        else:
+            nxt = nxt.checkpoint(eager=True)
+            if nxt.isEmpty():
+                break
         cur = nxt
     return reduce(lambda a, b: a.unionByName(b), found)
 

@@ -28,6 +28,7 @@ from jsonloom.functions.json import (
 )
 from jsonloom.functions.text import split_city_state
 from jsonloom.operators.ids import dense_ids, number_in_order, prefix_sum, rank_by
+from jsonloom.operators.merge import drop_copies
 from jsonloom.operators.records import Field, populate, populate_strict, split_failed
 from jsonloom.operators.unnest import elements
 from jsonloom.session import Run, read_table
@@ -60,7 +61,7 @@ def validate_pages(pages: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     doc = parse_valid(F.col("response"))
     if dedupe:
-        pages = pages.dropDuplicates(["fetch_id"])
+        pages = drop_copies(pages, "fetch_id")
     checked = pages.select(
         "fetch_id", "search_query", "page_from", "page_size", "http_status", "response",
         "captured_at", "captured_by", doc.alias("doc"))
@@ -351,7 +352,7 @@ def purge_invalid_landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = r.landed
     usable = (F.col("response").isNotNull() & (F.col("http_status") == 200)
               & parse_valid(F.col("response")).isNotNull())
-    kept = pages.filter(usable).dropDuplicates(["fetch_id"])
+    kept = drop_copies(pages.filter(usable), "fetch_id")
     return r.run.write(kept.select(*pages.columns), "job_pages_clean")
 
 
