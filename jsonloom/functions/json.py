@@ -52,20 +52,21 @@ def parse_valid(text: Column | str) -> Column:
     return F.when(ok, first)
 
 
+# Kind by the first two letters of the value's type name; every other type
+# name (BIGINT, INT, DECIMAL(p,s), DOUBLE, ...) is a number.
+_KIND_BY_PREFIX = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "VO": "null"}
+
+
 def kind(v: Column | str) -> Column:
     """JSON kind of a VARIANT: object, array, string, number, boolean or null.
 
-    SQL NULL stays NULL, while a JSON null gives the text ``null``.
+    SQL NULL stays NULL, while a JSON null gives the text ``null``.  The type
+    name is computed once and looked up, not compared branch by branch.
     """
     v = _col(v)
-    s = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(s.startswith("OBJECT"), "object")
-            .when(s.startswith("ARRAY"), "array")
-            .when(s == "STRING", "string")
-            .when(s == "BOOLEAN", "boolean")
-            .when(s == "VOID", "null")
-            .otherwise("number"))
+    prefix = F.substring(F.schema_of_variant(v), 1, 2)
+    lookup = F.create_map(*[F.lit(x) for pair in _KIND_BY_PREFIX.items() for x in pair])
+    return F.when(v.isNotNull(), F.coalesce(F.element_at(lookup, prefix), F.lit("number")))
 
 
 def is_integer_number(v: Column | str) -> Column:

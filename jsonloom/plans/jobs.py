@@ -21,6 +21,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from jsonloom.functions import convert
 from jsonloom.functions.json import (
@@ -29,6 +30,7 @@ from jsonloom.functions.json import (
 from jsonloom.functions.text import split_city_state
 from jsonloom.operators.ids import dense_ids, number_in_order, prefix_sum, rank_by
 from jsonloom.operators.merge import drop_copies
+from jsonloom.operators.tables import insert_select
 from jsonloom.operators.records import Field, populate, populate_strict, split_failed
 from jsonloom.operators.unnest import elements
 from jsonloom.session import Run, read_table
@@ -51,6 +53,11 @@ ANALYSIS_COLUMNS = ("id", "position_title", "minimum", "maximum", "start_date",
 
 PAGE_REASONS = ("no_response", "http_error", "not_json", "not_array")
 
+# The stored table of numbered postings, appended to by later loads.
+NUMBERED_POSTINGS = StructType([StructField("fetch_id", LongType()),
+                                StructField("pos", IntegerType()),
+                                StructField("row_id", LongType())])
+
 
 def validate_pages(pages: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per fetch: the parsed page when it is good, else the first reason.
@@ -210,9 +217,10 @@ def number_postings(run: Run, good_pages: DataFrame, start: int = 0,
                          [F.col("captured_at"), F.col("fetch_id")],
                          weight=F.col("n_postings"), out_col="before")
     el = elements(good_pages, "doc", keep=["fetch_id"], value="posting")
-    numbered = el.join(offsets.select("fetch_id", "before"), "fetch_id").select(
+    numbered = el.join(broadcast_if_small(offsets.select("fetch_id", "before")), "fetch_id").select(
         "fetch_id", "pos", (F.col("before") + F.col("pos") + 1 + F.lit(start)).alias("row_id"))
-    return run.write(numbered, table, mode="append")
+    insert_select(NUMBERED_POSTINGS, numbered, run.path(table))
+    return run.read(table)
 
 
 def job_posting_eav(spark: SparkSession, data_dir: str) -> DataFrame:

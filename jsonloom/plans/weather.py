@@ -361,11 +361,14 @@ def observation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_envelope_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members of the earliest captured valid envelope: a quick look at the feed."""
+    """Members of the earliest captured valid envelope: a quick look at the feed.
+
+    The limit is the point of the query: one document is enough to see the
+    envelope's shape before unwrapping the whole feed.
+    """
     e = WeatherRun.from_dir(spark, data_dir).envelopes.filter(kind("doc") == "object")
     first = e.orderBy("captured_at", "fetch_id").limit(1)
     m = members(first, "doc", keep=["fetch_id"])
     return m.select("fetch_id", "key", kind("value").alias("kind"), json_text("value").alias("value"))
 
 
-__all__ = ["WeatherRun", "validate_envelopes", "unwrap_observations", "as_array"]

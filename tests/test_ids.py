@@ -43,3 +43,16 @@ def test_rank_matches_sql_rank(spark):
         return (0 if r.g is None else 1, -(r.g or 0), r.s is None, r.s or "")
     want = sorted((r.k, 1 + sum(1 for o in rows if key(o) < key(r))) for r in rows)
     assert got == want
+
+
+def test_table_steps(spark, tmp_path):
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+    from jsonloom.operators.tables import clone_schema, insert_select, retype_columns
+    target = StructType([StructField("a", IntegerType()), StructField("b", StringType()),
+                         StructField("c", StringType())])
+    rows = spark.createDataFrame([("7", "x")], "a string, b string")
+    insert_select(target, rows, str(tmp_path / "t"), defaults={"c": F.lit("d")})
+    back = spark.read.parquet(str(tmp_path / "t"))
+    assert [tuple(r) for r in back.collect()] == [(7, "x", "d")]
+    assert clone_schema(back).count() == 0 and clone_schema(back).schema == back.schema
+    assert retype_columns(back, {"a": "string"}).schema["a"].dataType == StringType()
