@@ -72,6 +72,12 @@ def int_exact(v: Column, s: Column) -> Column:
             .when(is_string(s) & _as_string(v).rlike(_INT_TEXT), _as_string(v).try_cast("int")))
 
 
+def long_exact(v: Column, s: Column) -> Column:
+    """64-bit integer from a number written as an integer or from integer text."""
+    return (F.when(is_integer(s), F.try_variant_get(v, "$", "bigint"))
+            .when(is_string(s) & _as_string(v).rlike(_INT_TEXT), _as_string(v).try_cast("bigint")))
+
+
 def repair_integer_text(t: Column) -> Column:
     """Integer from staged text: numeric text is truncated toward zero.
 
@@ -117,10 +123,15 @@ def date(v: Column, s: Column) -> Column:
 
 
 def epoch_timestamp(v: Column, s: Column) -> Column:
-    """Instant from whole Unix seconds."""
+    """Instant from whole Unix seconds written as an integer."""
     return F.timestamp_seconds(long_written(v, s))
 
 
+def epoch_timestamp_text(v: Column, s: Column) -> Column:
+    """Instant from whole Unix seconds, written as an integer or as integer text."""
+    return F.timestamp_seconds(long_exact(v, s))
+
+
 def convert(v: Column, to: Converter) -> Converted:
     """``(value, failed)`` of converting member ``v`` with ``to``."""
     s = F.schema_of_variant(v)

@@ -115,13 +115,13 @@ def type_observation(messages: DataFrame) -> DataFrame:
 
     return messages.select(
         "msg_id",
-        convert.convert(field(doc, "id"), convert.long_written)[0].alias("city_api_id"),
+        convert.convert(field(doc, "id"), convert.long_exact)[0].alias("city_api_id"),
         convert.convert(field(doc, "name"), convert.text)[0].alias("city_name"),
         convert.convert(field(field(doc, "sys"), "country"), convert.text)[0].alias("country"),
         num("coord", "lat").alias("lat"), num("coord", "lon").alias("lon"),
         num("main", "temp").alias("temp"), num("main", "pressure").alias("pressure"),
         num("main", "humidity").alias("humidity"),
-        convert.convert(field(doc, "dt"), convert.epoch_timestamp)[0].alias("obs_ts"),
+        convert.convert(field(doc, "dt"), convert.epoch_timestamp_text)[0].alias("obs_ts"),
         "published_at")
 
 

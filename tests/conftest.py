@@ -38,3 +38,9 @@ def small(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def tables(request, data_root) -> str:
+    """Small tables, and a copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)

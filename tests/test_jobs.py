@@ -78,29 +78,29 @@ def _typed(data_dir):
 
 
 @pytest.fixture(scope="module")
-def run(spark, small):
-    return jobs.JobsRun.from_dir(spark, small)
+def run(spark, tables):
+    return jobs.JobsRun.from_dir(spark, tables)
 
 
-def test_validation_reasons(run, small):
+def test_validation_reasons(run, tables):
     got = {(r.fetch_id, r.reason, r.n_postings) for r in run.validated.select(
         "fetch_id", "reason", "n_postings").collect()}
     want = {(r["fetch_id"], reason, len(v) if reason is None else None)
-            for r, v, reason in _good_pages(small)}
+            for r, v, reason in _good_pages(tables)}
     assert got == want
 
 
-def test_postings_and_typed_rows(run, small):
-    assert run.postings.count() == len(_postings(small))
+def test_postings_and_typed_rows(run, tables):
+    assert run.postings.count() == len(_postings(tables))
     got = {(r.fetch_id, r.pos): (r.id, r.minimum, r.maximum, r.start_date, r.end_date)
            for r in run.jobs.collect()}
     want = {(t["fetch_id"], t["pos"]): (t["id"], t["minimum"], t["maximum"], t["start_date"],
-                                        t["end_date"]) for t in _typed(small)}
+                                        t["end_date"]) for t in _typed(tables)}
     assert got == want
 
 
-def test_analysis_rows_follow_the_join_rule(run, small):
-    typed = _typed(small)
+def test_analysis_rows_follow_the_join_rule(run, tables):
+    typed = _typed(tables)
     per_id = Counter()
     for t in typed:
         if t["id"] is not None and isinstance(t["locations"], list):
@@ -109,19 +109,19 @@ def test_analysis_rows_follow_the_join_rule(run, small):
     assert run.analysis.count() == want
 
 
-def test_distinct_locations_and_location_search(spark, small):
-    typed = _typed(small)
+def test_distinct_locations_and_location_search(spark, tables):
+    typed = _typed(tables)
     values = {repr(x) for t in typed if isinstance(t["locations"], list) for x in t["locations"]}
-    assert jobs.count_distinct_locations(spark, small).first()[0] == len(values)
-    est = jobs.approx_distinct_locations(spark, small).first()[0]
+    assert jobs.count_distinct_locations(spark, tables).first()[0] == len(values)
+    est = jobs.approx_distinct_locations(spark, tables).first()[0]
     assert abs(est - len(values)) <= 0.05 * len(values)
-    hits = {(r.fetch_id, r.pos) for r in jobs.jobs_in_location(spark, small).collect()}
+    hits = {(r.fetch_id, r.pos) for r in jobs.jobs_in_location(spark, tables).collect()}
     assert hits == {(t["fetch_id"], t["pos"]) for t in typed
                     if isinstance(t["locations"], list) and "Fort Calder, MD" in t["locations"]}
 
 
-def test_closing_date_rank(spark, small):
-    rows = jobs.jobs_by_closing_date(spark, small).collect()
+def test_closing_date_rank(spark, tables):
+    rows = jobs.jobs_by_closing_date(spark, tables).collect()
 
     def key(r):
         return (r.end_date is not None, -(r.end_date or dt.date.min).toordinal(),
@@ -132,34 +132,34 @@ def test_closing_date_rank(spark, small):
         assert r.rank == 1 + keys.index(key(r))
 
 
-def test_numbering_continues_on_append(spark, small):
-    whole = {(r.fetch_id, r.pos): r.row_id for r in jobs.number_job_postings(spark, small).collect()}
+def test_numbering_continues_on_append(spark, tables):
+    whole = {(r.fetch_id, r.pos): r.row_id for r in jobs.number_job_postings(spark, tables).collect()}
     assert sorted(whole.values()) == list(range(1, len(whole) + 1))
-    split = sorted(r["captured_at"] for r in models.rows(os.path.join(small, "job_pages.parquet")))
-    pieces = jobs.jobs_with_numbering_append(spark, small, split[len(split) // 2])
+    split = sorted(r["captured_at"] for r in models.rows(os.path.join(tables, "job_pages.parquet")))
+    pieces = jobs.jobs_with_numbering_append(spark, tables, split[len(split) // 2])
     assert {(r.fetch_id, r.pos): r.row_id for r in pieces.collect()} == whole
 
 
-def test_audit_and_purge(spark, small):
-    rules = {r.rule: r.n_violations for r in jobs.job_tables_audit(spark, small).collect()}
+def test_audit_and_purge(spark, tables):
+    rules = {r.rule: r.n_violations for r in jobs.job_tables_audit(spark, tables).collect()}
     assert set(rules) == {"job_id_not_null", "job_id_unique", "state_width", "location_unique",
                           "bridge_orphans", "bridge_unmatched"}
     assert rules["bridge_orphans"] == 0 and rules["state_width"] == 0
-    clean = jobs.purge_invalid_landing_rows(spark, small)
-    want = {r["fetch_id"] for r, v, reason in _good_pages(small)
+    clean = jobs.purge_invalid_landing_rows(spark, tables)
+    want = {r["fetch_id"] for r, v, reason in _good_pages(tables)
             if r["response"] is not None and r["http_status"] == 200 and v is not models.INVALID}
     assert {r.fetch_id for r in clean.collect()} == want
 
 
-def test_strict_load_reports_failure(spark, small):
-    row = jobs.strict_jobs_load(spark, small).first()
+def test_strict_load_reports_failure(spark, tables):
+    row = jobs.strict_jobs_load(spark, tables).first()
     bad = any(_int_truncated(e.get(k))[1] or _date(e.get(d))[1]
-              for _, _, e in _postings(small) if isinstance(e, dict)
+              for _, _, e in _postings(tables) if isinstance(e, dict)
               for k, d in (("minimum", "start_date"), ("maximum", "end_date")))
     assert row.loaded is (not bad)
 
 
-def test_csv_round_trip(spark, small):
-    back = jobs.export_jobs_analysis_csv(spark, small)
-    view = jobs.jobs_analysis(spark, small)
+def test_csv_round_trip(spark, tables):
+    back = jobs.export_jobs_analysis_csv(spark, tables)
+    view = jobs.jobs_analysis(spark, tables)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, view.collect()), key=repr)

@@ -27,17 +27,17 @@ def _observations(data_dir):
 
 
 @pytest.fixture(scope="module")
-def wrun(spark, small):
-    return weather.WeatherRun.from_dir(spark, small)
+def wrun(spark, tables):
+    return weather.WeatherRun.from_dir(spark, tables)
 
 
-def test_observation_numbering(wrun, small):
+def test_observation_numbering(wrun, tables):
     got = {r.id: (r.fetch_id, r.pos) for r in wrun.observations.collect()}
-    assert got == {n: (fid, pos) for n, fid, pos, _ in _observations(small)}
+    assert got == {n: (fid, pos) for n, fid, pos, _ in _observations(tables)}
 
 
-def test_city_link_is_lowest_matching_id(wrun, small):
-    obs = _observations(small)
+def test_city_link_is_lowest_matching_id(wrun, tables):
+    obs = _observations(tables)
 
     def key(e):
         if not isinstance(e, dict):
@@ -53,12 +53,12 @@ def test_city_link_is_lowest_matching_id(wrun, small):
     assert {r.id: r.city for r in wrun.linked.select("id", "city").collect()} == want
 
 
-def test_measures_quarantine_decimal_integers(wrun, small):
+def test_measures_quarantine_decimal_integers(wrun, tables):
     def written_as_int(text_num):
         return text_num is None or isinstance(text_num, int) and not isinstance(text_num, bool)
     linked = {r.id: r.city for r in wrun.linked.select("id", "city").collect()}
     want = set()
-    for n, _, _, e in _observations(small):
+    for n, _, _, e in _observations(tables):
         if linked[n] is None:
             continue
         main, clouds = e.get("main") or {}, e.get("clouds") or {}
@@ -70,20 +70,20 @@ def test_measures_quarantine_decimal_integers(wrun, small):
     assert ids == list(range(1, len(ids) + 1))
 
 
-def test_analysis_and_city_filter(spark, small, wrun):
+def test_analysis_and_city_filter(spark, tables, wrun):
     view = wrun.analysis
     assert len(view.columns) == 21
     name = "Port Alderic"
-    assert weather.weather_for_city(spark, small, name).count() == \
+    assert weather.weather_for_city(spark, tables, name).count() == \
         view.filter(view.city_name == name).count()
-    rules = {r.rule: r.n_violations for r in weather.weather_key_audit(spark, small).collect()}
+    rules = {r.rule: r.n_violations for r in weather.weather_key_audit(spark, tables).collect()}
     assert rules["city_id_unique"] == 0 and rules["observation_city_orphans"] == 0
 
 
-def test_pattern_search_matches_model(spark, small):
+def test_pattern_search_matches_model(spark, tables):
     pattern = {"sys": {"country": "DK"}, "weather": [{"main": "Rain"}]}
-    got = {r.id for r in weather.observations_containing_pattern(spark, small, pattern).collect()}
-    assert got == {n for n, _, _, e in _observations(small) if models.contains(e, pattern)}
+    got = {r.id for r in weather.observations_containing_pattern(spark, tables, pattern).collect()}
+    assert got == {n for n, _, _, e in _observations(tables) if models.contains(e, pattern)}
 
 
 def _persons(data_dir):
@@ -97,12 +97,12 @@ def _persons(data_dir):
     return out
 
 
-def test_person_documents_and_key_orders(spark, small):
-    persons = _persons(small)
-    got = {(r.line_id, r.pos) for r in people.person_documents(spark, small).collect()}
+def test_person_documents_and_key_orders(spark, tables):
+    persons = _persons(tables)
+    got = {(r.line_id, r.pos) for r in people.person_documents(spark, tables).collect()}
     assert got == {(lid, pos) for lid, pos, _, _ in persons}
     orders = {}
-    for r in people.person_key_orders(spark, small).collect():
+    for r in people.person_key_orders(spark, tables).collect():
         orders.setdefault((r.line_id, r.pos), []).append((r.n, r.text_key, r.binary_key))
     for lid, pos, e, text in persons[:200]:
         doc = json.loads(text.strip(), object_pairs_hook=lambda kv: kv)
@@ -113,15 +113,15 @@ def test_person_documents_and_key_orders(spark, small):
             [(i + 1, a, b) for i, (a, b) in enumerate(zip(text_keys, binary))]
 
 
-def test_people_table_and_flags(spark, small):
-    persons = _persons(small)
+def test_people_table_and_flags(spark, tables):
+    persons = _persons(tables)
 
     def wide(e):
         return isinstance(e.get("gender"), str) and len(e["gender"]) > 1
-    got = {(r.line_id, r.pos): r for r in people.people_tabular(spark, small).collect()}
+    got = {(r.line_id, r.pos): r for r in people.people_tabular(spark, tables).collect()}
     assert set(got) == {(lid, pos) for lid, pos, e, _ in persons if not wide(e)}
     flags = {(r.line_id, r.pos): (r.has_bonus, r.has_any, r.has_all)
-             for r in people.position_key_flags(spark, small).collect()}
+             for r in people.position_key_flags(spark, tables).collect()}
     for lid, pos, e, _ in persons:
         if wide(e):
             continue
@@ -133,8 +133,8 @@ def test_people_table_and_flags(spark, small):
                                          "bonus" in p and "salary" in p)
 
 
-def test_line_checks(spark, small):
-    got = {r.line_id: (r.valid, r.kind) for r in people.parse_person_lines(spark, small).collect()}
-    for r in models.rows(os.path.join(small, "person_lines.parquet")):
+def test_line_checks(spark, tables):
+    got = {r.line_id: (r.valid, r.kind) for r in people.parse_person_lines(spark, tables).collect()}
+    for r in models.rows(os.path.join(tables, "person_lines.parquet")):
         v = models.parse(r["text_json"])
         assert got[r["line_id"]] == ((False, None) if v is models.INVALID else (True, models.kind(v)))
