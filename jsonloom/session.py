@@ -83,7 +83,8 @@ class Run:
 
         Returns the rows where ``flag`` is false and where it is true, each
         read back with partition pruning: one pass computes both the table
-        and its quarantine.
+        and its quarantine.  The two parts are the folders ``<flag>=false``
+        and ``<flag>=true`` of the table, each readable as a table of its own.
         """
         target = self.path(table)
         df.write.partitionBy(flag).parquet(target)
