@@ -36,6 +36,7 @@ class HttpFetcher:
 
     Concurrency is bounded by the number of partitions of the requests;
     each call has a timeout, and any error or non-200 answer is a failure.
+    Recorded responses can be replayed through ``file://`` URLs.
     """
 
     def __init__(self, url_template: str, timeout: float = 30.0):
@@ -54,7 +55,8 @@ class HttpFetcher:
                     try:
                         with urllib.request.urlopen(template.format(**row), timeout=timeout) as r:
                             body = r.read().decode("utf-8")
-                            ok = r.status == 200
+                            # Non-HTTP URLs (file://) carry no status code.
+                            ok = getattr(r, "status", None) in (200, None)
                     except (urllib.error.URLError, TimeoutError, ValueError):
                         body, ok = None, False
                     statuses.append("ok" if ok else "failed")
