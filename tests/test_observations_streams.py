@@ -108,3 +108,23 @@ def test_latest_per_city_is_batch_independent(spark, small, tmp_path):
 def test_odd_tables(spark, odd, query):
     df = query(spark, odd)
     assert df.count() >= 0
+
+
+def test_weather_stream_restart_keeps_ids(spark, small, tmp_path):
+    source = os.path.join(small, "weather_envelopes.parquet")
+    folder = str(tmp_path / "weather")
+    first = {tuple(r) for r in feeds.stream_weather_observations(spark, source, folder)
+             .select("id", "fetch_id", "pos").collect()}
+    again = feeds.stream_weather_observations(spark, source, folder)
+    assert {tuple(r) for r in again.select("id", "fetch_id", "pos").collect()} == first
+    assert again.count() == len(first)
+    assert sorted(i for i, _, _ in first) == list(range(1, len(first) + 1))
+
+
+def test_saved_catalog_table(spark, tmp_path):
+    from jsonloom.operators.tables import save_table
+    df = spark.createDataFrame([(1, "a")], "id long, name string")
+    back = save_table(spark, df, "wrangle_test", "people", str(tmp_path / "people"))
+    assert [tuple(r) for r in back.collect()] == [(1, "a")]
+    with pytest.raises(Exception):
+        save_table(spark, df, "wrangle_test", "people", str(tmp_path / "other"))
