@@ -14,6 +14,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jsonloom.session import materialize
+
 _P, _M, _W, _BEFORE, _OFF = "_part", "_mono", "_weight", "_before", "_offset"
 
 
@@ -30,14 +32,14 @@ def dense_ids(df: DataFrame, id_col: str = "id", start: int | Column = 0,
 
     The order is arbitrary but fixed once assigned.  Ids derive from each
     row's partition and position, so these must not change when a task is
-    recomputed: the rows are checkpointed first, unless ``stable_input``
+    recomputed: the rows are written once (``materialize``) first, unless ``stable_input``
     says that ``df`` is a narrow plan over stored tables (no shuffle), whose
     partitions always yield the same rows in the same order.
     """
     tagged = (df.withColumn(_P, F.spark_partition_id())
                 .withColumn(_M, F.monotonically_increasing_id()))
     if not stable_input:
-        tagged = tagged.checkpoint(eager=True)
+        tagged = materialize(tagged)
     totals = tagged.groupBy(_P).agg(F.count(F.lit(1)).alias("_n"))
     local = F.col(_M) - F.shiftleft(F.col(_P).cast("long"), 33)
     start_col = start if isinstance(start, Column) else F.lit(start)
@@ -51,7 +53,7 @@ def prefix_sum(df: DataFrame, order: Sequence[Column], weight: Column | None = N
     """Add ``out_col``: the total ``weight`` of all rows before each row in ``order``.
 
     ``order`` must be a total order.  Rows are range-partitioned by it (Spark
-    samples the boundaries, so hot values spread over tasks), checkpointed,
+    samples the boundaries, so hot values spread over tasks), written once,
     summed within each range, and offset by the totals of earlier ranges.
     """
     spark = df.sparkSession
@@ -59,8 +61,8 @@ def prefix_sum(df: DataFrame, order: Sequence[Column], weight: Column | None = N
     w_col = weight if weight is not None else F.lit(1)
     ranged = (df.withColumn(_W, w_col.cast("long"))
                 .repartitionByRange(n, *order)
-                .withColumn(_P, F.spark_partition_id())
-                .checkpoint(eager=True))
+                .withColumn(_P, F.spark_partition_id()))
+    ranged = materialize(ranged)
     totals = ranged.groupBy(_P).agg(F.sum(_W).alias("_n"))
     within = Window.partitionBy(_P).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (ranged.withColumn(_BEFORE, F.coalesce(F.sum(_W).over(within), F.lit(0)))

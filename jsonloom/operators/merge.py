@@ -21,10 +21,11 @@ def drop_copies(df: DataFrame, key: str, max_broadcast_rows: int | None = None)
     their counted number is within the broadcast limit, else joined by
     shuffle; only the repeated rows themselves are de-duplicated by shuffle.
     """
+    from jsonloom.session import materialize
     from jsonloom.sources.tables import broadcast_if_small
     repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
                 .filter(F.col("_copies") > 1).select(key))
-    repeated = broadcast_if_small(repeated.checkpoint(eager=True), max_broadcast_rows)
+    repeated = broadcast_if_small(materialize(repeated), max_broadcast_rows)
     single = df.join(repeated, key, "left_anti")
     copies = df.join(repeated, key, "left_semi").dropDuplicates([key])
     return single.unionByName(copies)

@@ -19,6 +19,7 @@ from jsonloom.functions.json import (
     as_array, as_object, field, is_integer_number, json_text, kind,
 )
 from jsonloom.operators.unnest import members
+from jsonloom.session import materialize
 
 
 def key_report(df: DataFrame, doc: str, count_as: str, with_kinds: bool = False) -> DataFrame:
@@ -114,7 +115,7 @@ def walk(df: DataFrame, ids: Sequence[str], doc: str, *, list_step: str | None =
     ``keys`` holds only the object keys; ``key`` is the member key of the node
     (NULL for list elements and the top).  ``value`` is the node as JSON text,
     and with ``keep_value`` the VARIANT ``v`` is kept too.  Depth is
-    unbounded: each level is checkpointed and the loop stops when no
+    unbounded: each level is written once and the loop stops when no
     container is left.  When the greatest ``depth`` is known in advance (a
     literal pattern), the levels are unrolled into one plan instead.
     """
@@ -151,7 +152,7 @@ def walk(df: DataFrame, ids: Sequence[str], doc: str, *, list_step: str | None =
             if level > depth:
                 break
         else:
-            nxt = nxt.checkpoint(eager=True)
+            nxt = materialize(nxt)
             if nxt.isEmpty():
                 break
         cur = nxt

@@ -95,6 +95,19 @@ class Run:
         return stored.filter(~is_set).select(*kept), stored.filter(is_set).select(*kept)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to a new table in the shared folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, which would compute the plan
+    twice (once to count, once to save); values that depend on partitioning
+    (partition tags, row positions) are fixed by the write.
+    """
+    spark = df.sparkSession
+    target = os.path.join(shared_root(spark), "materialized", uuid.uuid4().hex)
+    df.write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read landed table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     configure(spark)

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jsonloom.session import configure, shared_root
+from jsonloom.session import configure, materialize, shared_root
 
 
 def load_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -28,8 +28,8 @@ def load_lines(spark: SparkSession, root: str) -> DataFrame:
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_row"))
-           .checkpoint(eager=True))
+                   F.monotonically_increasing_id().alias("_row")))
+    raw = materialize(raw)
     splits = raw.groupBy("_file", "_block").agg(F.min("_row").alias("_first"),
                                                F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(
