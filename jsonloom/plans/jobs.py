@@ -34,7 +34,7 @@ from jsonloom.operators.tables import insert_select
 from jsonloom.operators.records import Field, populate, populate_strict, split_failed
 from jsonloom.operators.unnest import elements
 from jsonloom.session import Run, read_table
-from jsonloom.sources.tables import broadcast_if_small
+from jsonloom.sources.tables import broadcast_if_small, small_enough
 
 # The typed jobs table, by key name of the posting object.
 JOB_FIELDS = (
@@ -165,12 +165,16 @@ class JobsRun:
 
     @cached_property
     def bridge(self) -> DataFrame:
-        dim = broadcast_if_small(self.locations.filter(F.col("state").isNotNull())
-                                 .select(F.col("loc").alias("_loc"),
-                                         F.concat_ws(", ", "city", "state").alias("_key"),
-                                         F.col("id").alias("location_id")))
-        links = location_texts(self.jobs).join(dim, F.col("loc") == F.col("_key"), "left")
-        rows = dense_ids(links.select(F.col("id").alias("job_id"), "loc", "location_id"))
+        dim = (self.locations.filter(F.col("state").isNotNull())
+               .select(F.concat_ws(", ", "city", "state").alias("_key"),
+                       F.col("id").alias("location_id")))
+        small = small_enough(dim)
+        links = location_texts(self.jobs).join(F.broadcast(dim) if small else dim,
+                                               F.col("loc") == F.col("_key"), "left")
+        # With the dimension broadcast the plan is narrow over stored tables,
+        # so row positions are stable and need no extra write before numbering.
+        rows = dense_ids(links.select(F.col("id").alias("job_id"), "loc", "location_id"),
+                         stable_input=small)
         return self.run.write(rows.select("id", "job_id", "loc", "location_id"), "bridge")
 
     @cached_property

@@ -114,6 +114,11 @@ class WeatherRun:
         self.envelopes
         return self._good
 
+    @cached_property
+    def observation_docs(self) -> DataFrame:
+        """Observations of good envelopes, by (fetch_id, pos), without numbering."""
+        return elements(self.good, field("doc", "list"), keep=["fetch_id"], value="city_data")
+
     @cached_property
     def observations(self) -> DataFrame:
         return self.run.write(unwrap_observations(self.good, start=0), "observations")

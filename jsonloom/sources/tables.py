@@ -11,11 +11,16 @@ BROADCAST_MAX_ROWS_CONF = "jsonloom.broadcast.maxRows"
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when its counted size is at most ``max_rows``.
+def small_enough(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (by default the broadcast limit).
 
     Meant for materialised tables, whose count Parquet answers from footers.
     """
     spark = df.sparkSession
     limit = max_rows or int(spark.conf.get(BROADCAST_MAX_ROWS_CONF, str(BROADCAST_MAX_ROWS)))
-    return F.broadcast(df) if df.count() <= limit else df
+    return df.count() <= limit
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when its counted size is at most ``max_rows``."""
+    return F.broadcast(df) if small_enough(df, max_rows) else df

@@ -163,3 +163,19 @@ def test_csv_round_trip(spark, tables):
     back = jobs.export_jobs_analysis_csv(spark, tables)
     view = jobs.jobs_analysis(spark, tables)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, view.collect()), key=repr)
+
+
+def test_dimension_and_bridge(run, tables):
+    typed = _typed(tables)
+    texts = [x for t in typed if isinstance(t["locations"], list) for x in t["locations"]
+             if isinstance(x, str)]
+    locs = {r.loc: (r.id, r.city, r.state) for r in run.locations.collect()}
+    assert set(locs) == set(texts)
+    assert sorted(i for i, _, _ in locs.values()) == list(range(1, len(locs) + 1))
+    bridge = run.bridge.collect()
+    assert sorted(r.id for r in bridge) == list(range(1, len(texts) + 1))
+    for r in bridge:
+        city_state = re.fullmatch(r"(?s)(.*), ([A-Z]{2})", r.loc)
+        assert (r.location_id is None) == (city_state is None)
+        if city_state:
+            assert locs[r.loc][1:] == city_state.groups()
