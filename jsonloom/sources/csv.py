@@ -29,5 +29,11 @@ def write_csv(df: DataFrame, target: str) -> None:
 
 
 def read_csv(spark: SparkSession, source: str, schema: str) -> DataFrame:
-    """Read a folder written by ``write_csv`` with the given schema."""
-    return spark.read.options(**_OPTIONS).option("multiLine", "true").schema(schema).csv(source)
+    """Read a folder written by ``write_csv`` with the given schema.
+
+    An empty unquoted field is NULL and a quoted empty field ``""`` is the
+    empty string: the reader's NULL marker is set to a character that
+    cannot occur in the files, so only truly empty fields become NULL.
+    """
+    return (spark.read.options(**_OPTIONS).option("multiLine", "true")
+            .option("nullValue", "\u0000").schema(schema).csv(source))

@@ -179,3 +179,13 @@ def test_dimension_and_bridge(run, tables):
         assert (r.location_id is None) == (city_state is None)
         if city_state:
             assert locs[r.loc][1:] == city_state.groups()
+
+
+def test_csv_keeps_empty_text_apart_from_null(spark, tmp_path):
+    from jsonloom.sources.csv import read_csv, write_csv
+    # Made-up rows with quotes, commas, line breaks, outer spaces and empty text.
+    rows = [("a", ""), (None, " x, y "), ('q"r', "line\nbreak"), ("", None)]
+    df = spark.createDataFrame(rows, "a string, b string")
+    write_csv(df, str(tmp_path / "out"))
+    back = read_csv(spark, str(tmp_path / "out"), "a string, b string")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
