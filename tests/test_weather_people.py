@@ -138,3 +138,75 @@ def test_line_checks(spark, tables):
     for r in models.rows(os.path.join(tables, "person_lines.parquet")):
         v = models.parse(r["text_json"])
         assert got[r["line_id"]] == ((False, None) if v is models.INVALID else (True, models.kind(v)))
+
+
+def _json_equal(text, value):
+    return text is not None and models.canon(text) == value
+
+
+def test_third_element_navigation(spark, tables):
+    got = {r.line_id: r for r in people.third_person_fields(spark, tables).collect()}
+    for r in models.rows(os.path.join(tables, "person_lines.parquet")):
+        v = models.parse(r["text_json"])
+        if not isinstance(v, list):
+            assert r["line_id"] not in got
+            continue
+        row = got[r["line_id"]]
+        e = v[2] if len(v) > 2 else None
+        if len(v) <= 2:
+            assert row.element is None
+        else:
+            assert _json_equal(row.element, e)
+        if isinstance(e, dict) and "id" in e:
+            assert _json_equal(row.id_json, e["id"])
+        else:
+            assert row.id_json is None
+        if isinstance(e, dict) and isinstance(e.get("email"), str):
+            assert row.email_text == e["email"]
+        elif not isinstance(e, dict) or e.get("email") is None:
+            assert row.email_text is None
+
+
+def test_skills_bonus_kinds_and_eav(spark, tables):
+    persons = {(lid, pos): e for lid, pos, e, _ in _persons(tables)}
+    typed = {(r.line_id, r.pos) for r in people.people_tabular(spark, tables).collect()}
+    skills = sorted((r.line_id, r.pos, r.n, r.skill) for r in people.person_skills(spark, tables).collect())
+    want = []
+    kinds = {}
+    for key in typed:
+        p = persons[key].get("position")
+        kinds[key] = models.kind(p["bonus"]) if isinstance(p, dict) and "bonus" in p else None
+        if isinstance(p, dict) and isinstance(p.get("skills"), list):
+            for n, s in enumerate(p["skills"]):
+                text = None if s is None else s if isinstance(s, str) else json.dumps(s)
+                want.append((key[0], key[1], n, text))
+    assert skills == sorted(want)
+    got_kinds = {(r.line_id, r.pos): r.bonus_kind for r in people.bonus_value_kinds(spark, tables).collect()}
+    assert got_kinds == kinds
+    eav = {(r.line_id, r.pos, r.attr): r.val for r in people.people_eav(spark, tables).collect()}
+    assert len(eav) == sum(len(e) for e in persons.values())
+    for (lid, pos, attr), val in eav.items():
+        assert models.canon(val) == persons[(lid, pos)][attr]
+
+
+def test_envelope_checks_and_conditions(spark, tables):
+    got = {r.fetch_id: (r.reason, r.n_observations)
+           for r in weather.validate_weather_envelopes(spark, tables).collect()}
+    for r in models.rows(os.path.join(tables, "weather_envelopes.parquet")):
+        v = models.parse(r["response"])
+        if r["response"] is None:
+            want = ("no_response", None)
+        elif v is models.INVALID:
+            want = ("not_json", None)
+        elif not (isinstance(v, dict) and isinstance(v.get("list"), list)):
+            want = ("no_list", None)
+        else:
+            want = (None, len(v["list"]))
+        assert got[r["fetch_id"]] == want
+    conds = {json.dumps(c, sort_keys=True) for _, _, _, e in _observations(tables)
+             if isinstance(e, dict) and isinstance(e.get("weather"), list) for c in e["weather"]}
+    rows = weather.weather_conditions(spark, tables).collect()
+    assert len(rows) == len(conds)
+    for r in rows:
+        if r.icon_id is not None:
+            assert r.icon_url == weather.ICON_PREFIX + r.icon_id + ".png"
