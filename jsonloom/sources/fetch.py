@@ -78,43 +78,68 @@ def _landed(spark: SparkSession, landing: str) -> DataFrame | None:
         return None
 
 
+def _progress(spark: SparkSession, landing: str, progress: str) -> DataFrame | None:
+    """Progress rows (search_query, page_from, status, empty) of every landed round.
+
+    Rounds landed but not yet summarised (a stop between the two writes) are
+    summarised now; each landed response is parsed once, in its round.
+    """
+    landed = _landed(spark, landing)
+    if landed is None:
+        return None
+    done = _landed(spark, progress)
+    rounds = {r["round"] for r in landed.select("round").distinct().collect()}
+    summarised = set() if done is None else {r["round"] for r in done.select("round").distinct().collect()}
+    for n in sorted(rounds - summarised):
+        (landed.filter(F.col("round") == n)
+         .select("search_query", "page_from", "status",
+                 F.coalesce(array_length(parse_valid("response")) == 0, F.lit(False)).alias("empty"),
+                 "round")
+         .write.mode("append").partitionBy("round").parquet(progress))
+    return spark.read.parquet(progress)
+
+
 def ingest_paged(spark: SparkSession, queries: DataFrame, fetcher: Fetcher, landing: str, *,
                  page_size: int = 100, captured_by: str = "ingest",
-                 max_rounds: int | None = None) -> DataFrame:
+                 max_rounds: int | None = None, progress: str | None = None) -> DataFrame:
     """Fetch every search of ``queries`` (column ``search_query``) page by page.
 
     Each round requests the next page of every search still running, in
-    parallel, and lands the answers.  A search stops at its first failed
-    request or at an empty page.  Progress is read back from the landing
-    table, so a run stopped after any round (``max_rounds``) resumes where it
-    stopped without fetching a landed page again.  Returns the landed
+    parallel, and lands the answers in its own partition of ``landing``.  A
+    search stops at its first failed request or at an empty page.  A small
+    progress table (one row per landed page, next to the landing table by
+    default) records where each search stands, so a run stopped after any
+    round (``max_rounds``) resumes where it stopped without fetching a landed
+    page again, and no round re-reads earlier responses.  Returns the landed
     successful pages.
     """
     configure(spark)
+    progress = progress or landing.rstrip("/") + "_progress"
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
-        landed = _landed(spark, landing)
-        if landed is None:
+        state = _progress(spark, landing, progress)
+        if state is None:
             todo = queries.select("search_query").distinct().withColumn("page_from", F.lit(0))
+            next_round = 0
         else:
-            last = pick_per_key(
-                landed.select("search_query", "page_from", "status",
-                              array_length(parse_valid("response")).alias("_n")),
-                ["search_query"], [F.col("page_from")], highest=True)
-            ended = last.filter((F.col("status") != "ok") | (F.col("_n") == 0)).select("search_query")
+            last = pick_per_key(state.select("search_query", "page_from", "status", "empty"),
+                                ["search_query"], [F.col("page_from")], highest=True)
+            ended = last.filter((F.col("status") != "ok") | F.col("empty")).select("search_query")
             resume = last.join(ended, "search_query", "left_anti").select(
                 "search_query", (F.col("page_from") + page_size).alias("page_from"))
             fresh = queries.select("search_query").distinct().join(
                 last.select("search_query"), "search_query", "left_anti").withColumn(
                 "page_from", F.lit(0))
             todo = resume.unionByName(fresh)
+            next_round = state.agg(F.max("round")).first()[0] + 1
         todo = todo.withColumn("page_from", F.col("page_from").cast("int")).withColumn(
             "page_size", F.lit(page_size))
         if todo.isEmpty():
             break
         answers = fetcher(todo)
-        _stamp(answers.select("search_query", "page_from", "page_size", "status", "response"),
-               captured_by).write.mode("append").parquet(landing)
+        (_stamp(answers.select("search_query", "page_from", "page_size", "status", "response"),
+                captured_by).withColumn("round", F.lit(next_round))
+         .write.mode("append").partitionBy("round").parquet(landing))
         rounds += 1
     landed = _landed(spark, landing)
     if landed is None:
