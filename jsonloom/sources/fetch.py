@@ -26,7 +26,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from jsonloom.functions.json import array_length, parse_valid
 from jsonloom.operators.merge import pick_per_key
-from jsonloom.session import configure
+from jsonloom.session import configure, materialize
 
 Fetcher = Callable[[DataFrame], DataFrame]
 
@@ -78,25 +78,26 @@ def _landed(spark: SparkSession, landing: str) -> DataFrame | None:
         return None
 
 
-def _progress(spark: SparkSession, landing: str, progress: str) -> DataFrame | None:
-    """Progress rows (search_query, page_from, status, empty) of every landed round.
+def _summarise(landed: DataFrame, progress: str) -> None:
+    """Append the progress rows of ``landed`` pages: where each search stands."""
+    (landed.select("search_query", "page_from", "status",
+                   F.coalesce(array_length(parse_valid("response")) == 0, F.lit(False))
+                   .alias("empty"), "round")
+     .write.mode("append").partitionBy("round").parquet(progress))
 
-    Rounds landed but not yet summarised (a stop between the two writes) are
-    summarised now; each landed response is parsed once, in its round.
-    """
+
+def _sync_progress(spark: SparkSession, landing: str, progress: str) -> int:
+    """Summarise rounds landed but not summarised (a stop between the two
+    writes); return the number of the next round."""
     landed = _landed(spark, landing)
     if landed is None:
-        return None
+        return 0
     done = _landed(spark, progress)
     rounds = {r["round"] for r in landed.select("round").distinct().collect()}
     summarised = set() if done is None else {r["round"] for r in done.select("round").distinct().collect()}
     for n in sorted(rounds - summarised):
-        (landed.filter(F.col("round") == n)
-         .select("search_query", "page_from", "status",
-                 F.coalesce(array_length(parse_valid("response")) == 0, F.lit(False)).alias("empty"),
-                 "round")
-         .write.mode("append").partitionBy("round").parquet(progress))
-    return spark.read.parquet(progress)
+        _summarise(landed.filter(F.col("round") == n), progress)
+    return max(rounds) + 1
 
 
 def ingest_paged(spark: SparkSession, queries: DataFrame, fetcher: Fetcher, landing: str, *,
@@ -108,38 +109,39 @@ def ingest_paged(spark: SparkSession, queries: DataFrame, fetcher: Fetcher, land
     parallel, and lands the answers in its own partition of ``landing``.  A
     search stops at its first failed request or at an empty page.  A small
     progress table (one row per landed page, next to the landing table by
-    default) records where each search stands, so a run stopped after any
-    round (``max_rounds``) resumes where it stopped without fetching a landed
-    page again, and no round re-reads earlier responses.  Returns the landed
-    successful pages.
+    default) records where each search stands; every response is parsed
+    once, in its round.  A run stopped after any round (``max_rounds``)
+    resumes where it stopped without fetching a landed page again.  Returns
+    the landed successful pages.
     """
     configure(spark)
     progress = progress or landing.rstrip("/") + "_progress"
+    next_round = _sync_progress(spark, landing, progress)
+    searches = queries.select("search_query").distinct()
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
-        state = _progress(spark, landing, progress)
+        state = _landed(spark, progress)
         if state is None:
-            todo = queries.select("search_query").distinct().withColumn("page_from", F.lit(0))
-            next_round = 0
+            todo = searches.withColumn("page_from", F.lit(0))
         else:
             last = pick_per_key(state.select("search_query", "page_from", "status", "empty"),
                                 ["search_query"], [F.col("page_from")], highest=True)
             ended = last.filter((F.col("status") != "ok") | F.col("empty")).select("search_query")
             resume = last.join(ended, "search_query", "left_anti").select(
                 "search_query", (F.col("page_from") + page_size).alias("page_from"))
-            fresh = queries.select("search_query").distinct().join(
-                last.select("search_query"), "search_query", "left_anti").withColumn(
-                "page_from", F.lit(0))
+            fresh = searches.join(last.select("search_query"), "search_query", "left_anti") \
+                .withColumn("page_from", F.lit(0))
             todo = resume.unionByName(fresh)
-            next_round = state.agg(F.max("round")).first()[0] + 1
-        todo = todo.withColumn("page_from", F.col("page_from").cast("int")).withColumn(
-            "page_size", F.lit(page_size))
+        todo = materialize(todo.withColumn("page_from", F.col("page_from").cast("int"))
+                           .withColumn("page_size", F.lit(page_size)))
         if todo.isEmpty():
             break
         answers = fetcher(todo)
         (_stamp(answers.select("search_query", "page_from", "page_size", "status", "response"),
                 captured_by).withColumn("round", F.lit(next_round))
          .write.mode("append").partitionBy("round").parquet(landing))
+        _summarise(spark.read.parquet(landing).filter(F.col("round") == next_round), progress)
+        next_round += 1
         rounds += 1
     landed = _landed(spark, landing)
     if landed is None:
