@@ -37,8 +37,7 @@ def zip_unnest(df: DataFrame, arrays: dict[str, Column], keep: Sequence[str | Co
     """
     names = list(arrays)
     zipped = F.arrays_zip(*[arrays[n].alias(n) for n in names])
-    kept = [k if isinstance(k, str) else k for k in keep]
-    exploded = df.select(*kept, F.posexplode(zipped).alias("_i", "_z"))
+    exploded = df.select(*keep, F.posexplode(zipped).alias("_i", "_z"))
     return exploded.select(*[c for c in exploded.columns if c not in ("_i", "_z")],
                            (F.col("_i") + 1).cast("int").alias(pos),
                            *[F.col(f"_z.{n}").alias(n) for n in names])

@@ -28,10 +28,10 @@ from jsonloom.functions.json import (
     as_array, field, field_text, json_text, kind, parse_valid,
 )
 from jsonloom.functions.text import split_city_state
-from jsonloom.operators.ids import dense_ids, number_in_order, prefix_sum, rank_by
+from jsonloom.operators.ids import dense_ids, prefix_sum, rank_by
 from jsonloom.operators.merge import drop_copies
 from jsonloom.operators.tables import insert_select
-from jsonloom.operators.records import Field, populate, populate_strict, split_failed
+from jsonloom.operators.records import Field, populate, populate_strict
 from jsonloom.operators.unnest import elements
 from jsonloom.session import Run, read_table
 from jsonloom.sources.tables import broadcast_if_small, small_enough

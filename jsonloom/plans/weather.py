@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 
 from jsonloom.functions import convert
 from jsonloom.functions.json import (
-    array_length, as_array, contains, field, json_text, kind, parse_valid,
+    array_length, contains, field, json_text, kind, parse_valid,
 )
 from jsonloom.functions.text import round_half_even
 from jsonloom.operators import audit
 from jsonloom.operators.ids import dense_ids, prefix_sum, rank_by
 from jsonloom.operators.merge import add_columns, pick_per_key, update_from
-from jsonloom.operators.records import Field, populate, populate_strict, split_failed
+from jsonloom.operators.records import Field, populate, populate_strict
 from jsonloom.operators.unnest import elements, members
 from jsonloom.session import Run, read_table
 from jsonloom.sources.tables import broadcast_if_small
