@@ -57,16 +57,20 @@ def parse_valid(text: Column | str) -> Column:
 _KIND_BY_PREFIX = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "VO": "null"}
 
 
+def kind_of_type(type_name: Column) -> Column:
+    """JSON kind from a value's type name (``schema_of_variant``)."""
+    lookup = F.create_map(*[F.lit(x) for pair in _KIND_BY_PREFIX.items() for x in pair])
+    prefix = F.substring(type_name, 1, 2)
+    return F.when(type_name.isNotNull(), F.coalesce(F.element_at(lookup, prefix), F.lit("number")))
+
+
 def kind(v: Column | str) -> Column:
     """JSON kind of a VARIANT: object, array, string, number, boolean or null.
 
     SQL NULL stays NULL, while a JSON null gives the text ``null``.  The type
     name is computed once and looked up, not compared branch by branch.
     """
-    v = _col(v)
-    prefix = F.substring(F.schema_of_variant(v), 1, 2)
-    lookup = F.create_map(*[F.lit(x) for pair in _KIND_BY_PREFIX.items() for x in pair])
-    return F.when(v.isNotNull(), F.coalesce(F.element_at(lookup, prefix), F.lit("number")))
+    return kind_of_type(F.schema_of_variant(_col(v)))
 
 
 def is_integer_number(v: Column | str) -> Column:
