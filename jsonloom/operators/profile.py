@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jsonloom.functions import convert
 from jsonloom.functions.json import (
-    as_array, as_object, field, is_integer_number, json_text, kind,
+    as_array, as_object, field, is_integer_number, json_text, kind, kind_of_type,
 )
 from jsonloom.operators.unnest import members
 from jsonloom.session import materialize
@@ -128,14 +128,16 @@ def walk(df: DataFrame, ids: Sequence[str], doc: str, *, list_step: str | None =
     found = []
     level = 0
     while True:
-        k = cur.withColumn("kind", kind("v"))
-        obj = k.filter((F.col("kind") == "object") & (F.size(as_object("v")) > 0))
-        arr = k.filter((F.col("kind") == "array") & (F.size(as_array("v")) > 0))
-        if leaves_only:
-            node = k.filter(~F.col("kind").isin("object", "array")
-                            | (F.coalesce(F.size(as_object("v")), F.size(as_array("v"))) == 0))
-        else:
-            node = k
+        # The type name tells an empty object; a list is empty when it has
+        # no first element.  Neither check copies the value.
+        k = cur.withColumn("_t", F.schema_of_variant("v")).withColumn(
+            "kind", kind_of_type(F.col("_t")))
+        has_members = (F.col("kind") == "object") & (F.col("_t") != "OBJECT<>")
+        has_elements = (F.col("kind") == "array") & \
+            F.try_variant_get("v", "$[0]", "variant").isNotNull()
+        obj = k.filter(has_members)
+        arr = k.filter(has_elements)
+        node = k.filter(~(has_members | has_elements)) if leaves_only else k
         out = [*carried, "kind", json_text("v").alias("value")]
         found.append(node.select(*out, *(["v"] if keep_value else [])))
         from_obj = obj.select(*ids, "path", "keys", F.explode(as_object("v")).alias("_s", "_c"))
