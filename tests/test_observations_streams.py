@@ -128,3 +128,38 @@ def test_saved_catalog_table(spark, tmp_path):
     assert [tuple(r) for r in back.collect()] == [(1, "a")]
     with pytest.raises(Exception):
         save_table(spark, df, "wrangle_test", "people", str(tmp_path / "other"))
+
+
+def _land_in_parts(spark, source, target, order, parts=3):
+    """Append ``source`` to ``target`` as ``parts`` files, in ``order``, one write each."""
+    rows = spark.read.parquet(source).orderBy(*order).collect()
+    schema = spark.read.parquet(source).schema
+    step = max(1, (len(rows) + parts - 1) // parts)
+    for start in range(0, len(rows), step):
+        spark.createDataFrame(rows[start:start + step], schema).coalesce(1) \
+            .write.mode("append").parquet(target)
+
+
+def test_weather_stream_numbering_across_batches(spark, small, tmp_path):
+    landing = str(tmp_path / "envelopes")
+    _land_in_parts(spark, os.path.join(small, "weather_envelopes.parquet"), landing,
+                   ["captured_at", "fetch_id"])
+    got = {(r.fetch_id, r.pos): r.id for r in
+           feeds.stream_weather_observations(spark, landing, str(tmp_path / "out"), max_files=1)
+           .collect()}
+    want = {(r.fetch_id, r.pos): r.id for r in weather.weather_observations(spark, small).collect()}
+    assert got == want
+
+
+def test_job_stream_drops_fetches_seen_in_earlier_batches(spark, small, tmp_path):
+    landing = str(tmp_path / "pages")
+    source = os.path.join(small, "job_pages.parquet")
+    _land_in_parts(spark, source, landing, ["fetch_id"])
+    # A page landed again later, as a re-appended copy.
+    spark.read.parquet(source).orderBy("fetch_id").limit(1).coalesce(1) \
+        .write.mode("append").parquet(landing)
+    got = sorted((r.fetch_id, r.pos) for r in
+                 feeds.stream_job_postings(spark, landing, str(tmp_path / "out"), max_files=1)
+                 .collect())
+    want = sorted((r.fetch_id, r.pos) for r in jobs.job_postings(spark, small).collect())
+    assert got == want
