@@ -28,11 +28,12 @@ def stream_observation_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_observation_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current conditions: each city's latest observation from the stream."""
+    """Current conditions: each city's latest observation, maintained from the stream."""
     run = Run(spark, "current_conditions")
-    landing = feeds.stream_observation_landing(
-        spark, _source(data_dir, "observation_messages"), run.folder)
-    return feeds.latest_per_city(spark, landing, run.path("current_conditions"))
+    feeds.stream_observation_landing(spark, _source(data_dir, "observation_messages"), run.folder)
+    return feeds.maintain_latest_per_city(spark, run.path("observations"),
+                                          run.path("current_conditions"),
+                                          run.path("_cp_current"))
 
 
 def stream_weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,6 +162,55 @@ def latest_per_city(spark: SparkSession, landing: DataFrame, target: str,
     return merged.select(*LANDING_COLUMNS)
 
 
+def _version(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
+    """The latest committed version (below batch ``before``) of a versioned table."""
+    try:
+        rows = spark.read.parquet(target)
+    except Exception:  # no version written yet
+        return None
+    if before is not None:
+        rows = rows.filter(F.col("_batch") < before)
+    latest = rows.agg(F.max("_batch")).first()[0]
+    if latest is None:
+        return None
+    rows = rows.filter(F.col("_batch") == latest)
+    attempt = rows.agg(F.min("_attempt")).first()[0]
+    return rows.filter(F.col("_attempt") == attempt).drop("_batch", "_attempt")
+
+
+def maintain_latest_per_city(spark: SparkSession, landing: str, target: str,
+                             checkpoint: str, max_files: int | None = None) -> DataFrame:
+    """Keep the current-conditions table at ``target`` up to date from a stream.
+
+    ``landing`` is the typed observation table written by
+    ``stream_observation_landing``, read as a stream.  Each micro-batch is
+    upserted into the stored table by city: the new version keeps, per
+    city, the row with the greatest obs_ts (NULL lowest), ties to the
+    greater msg_id.  The table holds one row per city, so each batch writes
+    a whole new version, tagged with the batch and a fresh attempt id; a
+    batch re-run after a failure starts again from the version before it.
+    """
+    from jsonloom.operators.merge import pick_per_key
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        prior = _version(spark, target, before=batch_id)
+        changes = df.filter(F.col("city_api_id").isNotNull()).select(*LANDING_COLUMNS)
+        both = changes if prior is None else prior.unionByName(changes)
+        merged = pick_per_key(both, ["city_api_id"], [F.col("obs_ts"), F.col("msg_id")],
+                              highest=True)
+        (merged.select(*LANDING_COLUMNS, F.lit(batch_id).cast("long").alias("_batch"),
+                       F.lit(uuid.uuid4().hex).alias("_attempt"))
+         .write.mode("append").parquet(target))
+
+    q = (read_stream(spark, landing, max_files).writeStream.foreachBatch(batch)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run_to_end(q)
+    current = _version(spark, target)
+    if current is None:
+        return spark.createDataFrame([], spark.read.parquet(landing).select(*LANDING_COLUMNS).schema)
+    return current.select(*LANDING_COLUMNS)
+
+
 # ------------------------------------------------------- weather envelopes ---
 
 def stream_weather_observations(spark: SparkSession, source: str, folder: str,

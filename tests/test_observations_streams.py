@@ -163,3 +163,19 @@ def test_job_stream_drops_fetches_seen_in_earlier_batches(spark, small, tmp_path
                  .collect())
     want = sorted((r.fetch_id, r.pos) for r in jobs.job_postings(spark, small).collect())
     assert got == want
+
+
+def test_current_conditions_maintained_batch_by_batch(spark, small, tmp_path):
+    source = os.path.join(small, "observation_messages.parquet")
+    landing = feeds.stream_observation_landing(spark, source, str(tmp_path / "land"))
+    parts = str(tmp_path / "parts")
+    # The typed rows arrive in several files, newest observations first.
+    _land_in_parts(spark, str(tmp_path / "land" / "observations"), parts,
+                   [F.col("obs_ts").desc_nulls_last(), "msg_id"], parts=4)
+    got = feeds.maintain_latest_per_city(spark, parts, str(tmp_path / "current"),
+                                         str(tmp_path / "cp"), max_files=1)
+    want = feeds.latest_per_city(spark, landing, str(tmp_path / "once"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    again = feeds.maintain_latest_per_city(spark, parts, str(tmp_path / "current"),
+                                           str(tmp_path / "cp"), max_files=1)
+    assert again.count() == got.count()
