@@ -52,6 +52,17 @@ def parse_valid(text: Column | str) -> Column:
     return F.when(ok, first)
 
 
+# The same validity rule in DuckDB SQL, for reference queries in tests: the
+# text column ``t`` (outer white space already trimmed with ``TRIM_SQL``)
+# holds exactly one JSON value with no U+0000 or unpaired surrogate escape.
+VALID_JSON_SQL = r"""(t <> '' AND json_valid(t)
+  AND NOT regexp_matches(
+    regexp_replace(regexp_replace(t, '\\\\', '', 'g'),
+                   '\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}', '', 'g'),
+    '\\u(0000|[dD][89a-fA-F][0-9a-fA-F]{2})'))"""
+TRIM_SQL = "trim({}, ' ' || chr(9) || chr(10) || chr(13))"
+
+
 # Kind by the first two letters of the value's type name; every other type
 # name (BIGINT, INT, DECIMAL(p,s), DOUBLE, ...) is a number.
 _KIND_BY_PREFIX = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "VO": "null"}

@@ -25,6 +25,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from jsonloom.functions import convert
 from jsonloom.functions.json import (
+    TRIM_SQL, VALID_JSON_SQL,
     as_array, field, field_text, json_text, kind, parse_valid,
 )
 from jsonloom.functions.text import split_city_state
@@ -192,6 +193,27 @@ class JobsRun:
 
 # ---------------------------------------------------------------- queries ---
 
+# The same page checks in DuckDB SQL over the landing table, as a reference for tests.
+PAGE_CHECKS_SQL = f"""
+WITH pages AS (
+  SELECT DISTINCT fetch_id, response, http_status, {TRIM_SQL.format('response')} AS t
+  FROM job_pages
+), checked AS (
+  SELECT fetch_id, response, http_status, t, coalesce({VALID_JSON_SQL}, false) AS ok FROM pages
+), kinds AS (
+  SELECT *, CASE WHEN ok THEN json_type(t) END AS kind FROM checked
+)
+SELECT fetch_id,
+       CASE WHEN response IS NULL THEN 'no_response'
+            WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
+            WHEN NOT ok THEN 'not_json'
+            WHEN kind <> 'ARRAY' THEN 'not_array' END AS reason,
+       CASE WHEN response IS NOT NULL AND http_status = 200 AND kind = 'ARRAY'
+            THEN CAST(json_array_length(t) AS INTEGER) END AS n_postings
+FROM kinds
+"""
+
+
 def validate_job_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed page: reason for bad ones, posting count for good ones."""
     return JobsRun.from_dir(spark, data_dir).validated.select("fetch_id", "reason", "n_postings")
@@ -358,6 +380,19 @@ def job_tables_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
+# The kept landing rows in DuckDB SQL, as a reference for tests.
+PURGED_PAGES_SQL = f"""
+WITH pages AS (
+  SELECT DISTINCT *, {TRIM_SQL.format('response')} AS t FROM job_pages
+  WHERE response IS NOT NULL AND http_status = 200
+)
+SELECT fetch_id, search_query, page_from, page_size, response, http_status, captured_at,
+       captured_by
+FROM pages
+WHERE {VALID_JSON_SQL}
+"""
+
+
 def purge_invalid_landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean copy of the landing table: unusable responses and repeats deleted."""
     r = JobsRun.from_dir(spark, data_dir)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from jsonloom.functions import convert
 from jsonloom.functions.json import (
+    TRIM_SQL, VALID_JSON_SQL,
     as_array, as_text, binary_key_order, contains, element, extract_path, field, has_all_keys,
     has_any_key, has_key, json_text, kind, parse_valid, path, text_object_keys,
 )
@@ -124,6 +125,18 @@ def person_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("line_id", "pos", "person_id", json_text("person").alias("person"))
 
 
+# The same counts in DuckDB SQL over the line table, as a reference for tests.
+PERSON_ARRAY_LENGTHS_SQL = f"""
+WITH lines AS (
+  SELECT line_id, {TRIM_SQL.format('text_json')} AS t FROM person_lines
+), checked AS (
+  SELECT line_id, t, {VALID_JSON_SQL} AS ok FROM lines
+)
+SELECT line_id, CAST(json_array_length(t) AS INTEGER) AS n_elements
+FROM (SELECT line_id, t FROM checked WHERE ok AND json_type(t) = 'ARRAY')
+"""
+
+
 def person_array_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of top-level elements of every line holding a JSON list."""
     v = PeopleRun.from_dir(spark, data_dir).valid

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from jsonloom.functions import convert
 from jsonloom.functions.json import (
+    TRIM_SQL, VALID_JSON_SQL,
     array_length, contains, field, json_text, kind, parse_valid,
 )
 from jsonloom.functions.text import round_half_even
@@ -248,6 +249,26 @@ def unwrap_observations(good: DataFrame, start: int | DataFrame = 0) -> DataFram
 
 # ---------------------------------------------------------------- queries ---
 
+# The same envelope checks in DuckDB SQL over the landing table, as a reference for tests.
+ENVELOPE_CHECKS_SQL = f"""
+WITH envelopes AS (
+  SELECT fetch_id, response, {TRIM_SQL.format('response')} AS t FROM weather_envelopes
+), checked AS (
+  SELECT fetch_id, response, t, coalesce({VALID_JSON_SQL}, false) AS ok FROM envelopes
+), lists AS (
+  SELECT *, CASE WHEN ok AND json_type(t) = 'OBJECT' THEN json_type(t, '$.list') END AS list_kind
+  FROM checked
+)
+SELECT fetch_id,
+       CASE WHEN response IS NULL THEN 'no_response'
+            WHEN NOT ok THEN 'not_json'
+            WHEN list_kind IS DISTINCT FROM 'ARRAY' THEN 'no_list' END AS reason,
+       CASE WHEN list_kind = 'ARRAY' THEN CAST(json_array_length(t, '$.list') AS INTEGER) END
+         AS n_observations
+FROM lists
+"""
+
+
 def validate_weather_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every envelope checked: reason for bad ones, observation count for good ones."""
     e = WeatherRun.from_dir(spark, data_dir).envelopes
