@@ -103,8 +103,11 @@ LANDING_COLUMNS = ("msg_id", "city_api_id", "city_name", "country", "lat", "lon"
                    "pressure", "humidity", "obs_ts", "published_at")
 
 
-def type_observation(messages: DataFrame) -> DataFrame:
-    """Typed observation columns of parsed payloads; bad members give NULL."""
+def type_observation(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed observation columns of parsed payloads; bad members give NULL.
+
+    Columns named in ``keep`` are carried along after the typed ones.
+    """
     doc = F.col("doc")
 
     def num(*steps):
@@ -122,30 +125,83 @@ def type_observation(messages: DataFrame) -> DataFrame:
         num("main", "temp").alias("temp"), num("main", "pressure").alias("pressure"),
         num("main", "humidity").alias("humidity"),
         convert.convert(field(doc, "dt"), convert.epoch_timestamp_text)[0].alias("obs_ts"),
-        "published_at")
+        "published_at", *keep)
+
+
+# The message copy that counts: the earliest received, then the lowest feed
+# partition and offset.
+COPY_ORDER = ("received_at", "feed_partition", "feed_offset")
+
+
+def landed_copies(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The copy that counts for every message landed so far in ``folder``.
+
+    The copy log holds, per micro-batch, the copies that beat every copy
+    stored before; the latest batch's row of a message is its earliest copy.
+    """
+    from jsonloom.operators.merge import pick_per_key
+    log = committed(spark, os.path.join(folder, "copies"))
+    if log is None:
+        return None
+    return pick_per_key(log.drop("_attempt"), ["msg_id"], [F.col("_batch")],
+                        highest=True).drop("_batch")
 
 
 def stream_observation_landing(spark: SparkSession, source: str, folder: str,
                                max_files: int | None = None) -> DataFrame:
     """Consume observation messages into a typed table, as a stream.
 
-    A redelivered msg_id is dropped by streaming de-duplication.  Every copy
-    of a message carries the same payload and publish time, so the typed row
-    does not depend on which copy arrives first.  Payloads that are NULL,
-    invalid or not objects go to ``quarantine``.
+    A message's copy is its earliest-received row (ties to the lower feed
+    partition, then offset), whichever order the copies arrive in: each
+    micro-batch keeps its earliest copy per msg_id, compares it with the
+    copy stored for that id, and appends only the copies that win, typed,
+    to the ``copies`` log with the batch and a fresh attempt id.  Only the
+    batch's keys are joined against the log.  The typed table is the
+    winners whose payload is a JSON object; NULL, invalid and non-object
+    payloads are the quarantine (``landed_quarantine``).
     """
-    def parsed() -> DataFrame:
-        msgs = read_stream(spark, source, max_files).dropDuplicates(["msg_id"])
-        return msgs.withColumn("doc", parse_valid("payload"))
-
-    ok = parsed().filter(kind("doc") == "object")
-    typed = type_observation(ok)
-    bad = parsed().filter(F.coalesce(kind("doc") != "object", F.lit(True))).drop("doc")
-    q1 = to_files(typed, os.path.join(folder, "observations"), os.path.join(folder, "_cp_obs"))
-    q2 = to_files(bad, os.path.join(folder, "quarantine"), os.path.join(folder, "_cp_quarantine"))
-    run_to_end(q1)
-    run_to_end(q2)
-    return spark.read.parquet(os.path.join(folder, "observations")).select(*LANDING_COLUMNS)
+    from jsonloom.operators.merge import pick_per_key
+    from jsonloom.sources.tables import broadcast_if_small
+    order = [F.col(c) for c in COPY_ORDER]
+    target = os.path.join(folder, "copies")
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        best = pick_per_key(df, ["msg_id"], order, highest=False)
+        log = committed(spark, target)
+        if log is not None:
+            log = log.filter(F.col("_batch") < batch_id)
+            keys = broadcast_if_small(best.select("msg_id"))
+            prior = pick_per_key(log.join(keys, "msg_id", "left_semi")
+                                 .select("msg_id", "_batch", *COPY_ORDER),
+                                 ["msg_id"], [F.col("_batch")], highest=True)
+            prior = prior.select("msg_id", F.struct(*COPY_ORDER).alias("_stored"))
+            best = (best.join(prior, "msg_id", "left")
+                    .filter(F.col("_stored").isNull()
+                            | (F.struct(*COPY_ORDER) < F.col("_stored")))
+                    .drop("_stored"))
+        parsed = best.withColumn("doc", parse_valid("payload")).withColumn(
+            "_ok", F.coalesce(kind("doc") == "object", F.lit(False)))
+        (type_observation(parsed, keep=(*COPY_ORDER, "payload", "_ok"))
+         .withColumns({"_batch": F.lit(batch_id).cast("long"),
+                       "_attempt": F.lit(uuid.uuid4().hex)})
+         .write.mode("append").parquet(target))
+
+    q = (read_stream(spark, source, max_files).writeStream.foreachBatch(batch)
+         .option("checkpointLocation", os.path.join(folder, "_cp_copies"))
+         .trigger(availableNow=True).start())
+    run_to_end(q)
+    copies = landed_copies(spark, folder)
+    if copies is None:
+        return type_observation(spark.read.parquet(source).limit(0)
+                                .withColumn("doc", parse_valid("payload"))).select(*LANDING_COLUMNS)
+    return copies.filter("_ok").select(*LANDING_COLUMNS)
+
+
+def landed_quarantine(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Messages whose counted copy has a NULL, invalid or non-object payload."""
+    copies = landed_copies(spark, folder)
+    return None if copies is None else copies.filter(~F.col("_ok")).select(
+        "msg_id", "city_api_id", "payload", "published_at", *COPY_ORDER)
 
 
 def latest_per_city(spark: SparkSession, landing: DataFrame, target: str,
@@ -182,8 +238,8 @@ def maintain_latest_per_city(spark: SparkSession, landing: str, target: str,
                              checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Keep the current-conditions table at ``target`` up to date from a stream.
 
-    ``landing`` is the typed observation table written by
-    ``stream_observation_landing``, read as a stream.  Each micro-batch is
+    ``landing`` holds the rows of ``stream_observation_landing`` stored as
+    Parquet files, read as a stream.  Each micro-batch is
     upserted into the stored table by city: the new version keeps, per
     city, the row with the greatest obs_ts (NULL lowest), ties to the
     greater msg_id.  The table holds one row per city, so each batch writes

@@ -168,9 +168,10 @@ def test_job_stream_drops_fetches_seen_in_earlier_batches(spark, small, tmp_path
 def test_current_conditions_maintained_batch_by_batch(spark, small, tmp_path):
     source = os.path.join(small, "observation_messages.parquet")
     landing = feeds.stream_observation_landing(spark, source, str(tmp_path / "land"))
+    landing.write.parquet(str(tmp_path / "typed"))
     parts = str(tmp_path / "parts")
     # The typed rows arrive in several files, newest observations first.
-    _land_in_parts(spark, str(tmp_path / "land" / "observations"), parts,
+    _land_in_parts(spark, str(tmp_path / "typed"), parts,
                    [F.col("obs_ts").desc_nulls_last(), "msg_id"], parts=4)
     got = feeds.maintain_latest_per_city(spark, parts, str(tmp_path / "current"),
                                          str(tmp_path / "cp"), max_files=1)
