@@ -7,7 +7,8 @@ losing or repeating rows:
 * stateless steps plus a streaming de-duplication write through Spark's
   file sink, which commits each micro-batch exactly once;
 * steps that must see the stored table (numbering that continues from the
-  stored maximum, upserts) run in ``foreachBatch`` and append rows tagged
+  stored maximum, upserts, keeping a message's earliest copy when copies
+  arrive out of order) run in ``foreachBatch`` and append rows tagged
   with the batch id and a fresh attempt id.  Readers keep one attempt per
   batch, so a batch re-run after a failure never counts twice, and nothing
   is ever deleted.
