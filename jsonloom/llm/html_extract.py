@@ -21,6 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from jsonloom.llm.tables import add_columns
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
@@ -230,13 +233,6 @@ def extract(pages: DataFrame, labelled: Iterable[str] | None = None) -> DataFram
     columns and rows stay; columns named ``text`` and ``n_chars`` are replaced.
     """
     field = fit_field(labelled_pages() if labelled is None else labelled)
-
-    def run(batches):
-        for b in batches:
-            html = b["html"].to_pylist()
-            found = pa.array([main_text(p, field) for p in html], pa.string())
-            yield pa.RecordBatch.from_arrays([*b.columns, found], [*b.schema.names, "text"])
-
-    kept = pages.drop("text", "n_chars")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(run, schema + ", text string").withColumn("n_chars", F.length("text").cast("long"))
+    found = add_columns(pages, "html", [("text", StringType(), pa.string())],
+                        lambda: lambda htmls: [[main_text(h, field) for h in htmls]])
+    return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -22,8 +22,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 from sentencepiece import SentencePieceProcessor
 
+from jsonloom.llm.tables import add_columns
 from jsonloom.session import materialize
 
 SPACE = "▁"
@@ -134,24 +136,21 @@ class Codec:
         ends = (done < n).sum(axis=1).tolist()
         return [row[:e] for row, e in zip(self.at_place[done].tolist(), ends)]
 
-    def encode_all(self, texts: list[str | None]) -> list[list[int]]:
+    def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of whole texts; none for null and empty ones."""
-        out: list[list[int]] = []
-        for k in range(0, len(texts), 512):
-            words = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts[k:k + 512]]
-            if len(self.seen) > 300_000:
-                self.seen.clear()
-            if self.unigram:
-                new = []
-            else:
-                new = list(set(chain.from_iterable(words)) - self.seen.keys())
-                strange = set("".join(new)) - self.place.keys()
-                strange = re.compile(f"{SPACE}{SPACE}|[{re.escape(''.join(strange))}]" if strange else SPACE * 2)
-                new = sorted((w for w in new if len(w) <= 40 and not strange.search(w)), key=len)
-            for j in range(0, len(new), 4096):
-                self.seen.update(zip(new[j:j + 4096], self.merge_all(new[j:j + 4096])))
-            out += map(self.join_words, words)
-        return out
+        words = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        seen = self.seen
+        if len(seen) > 200_000:
+            seen.clear()
+        new = {w for ws in words for w in ws if w not in seen}
+        if not self.unigram:
+            strange = set("".join(new)) - self.place.keys()
+            odd = re.compile(f"{SPACE}{SPACE}|[{re.escape(''.join(strange))}]" if strange else SPACE * 2).search
+            plain = sorted((w for w in new if len(w) <= 40 and not odd(w)), key=len)
+            for j in range(0, len(plain), 4096):
+                seen.update(zip(plain[j:j + 4096], self.merge_all(plain[j:j + 4096])))
+        seen.update([(w, self.word(w)) for w in new if w not in seen])
+        return [np.fromiter(chain.from_iterable(map(seen.__getitem__, ws)), np.int32) for ws in words]
 
     def weight(self, last: str | None, piece: str) -> float:
         """The weight of ``piece`` after ``last``; single characters are always pieces."""
@@ -215,21 +214,7 @@ class Codec:
 
     def encode(self, text: str) -> list[int]:
         """Ids of normalised text that begins and ends where no piece crosses."""
-        return self.join_words(self.words.findall(text))
-
-    def join_words(self, words: list[str]) -> list[int]:
-        out: list[int] = []
-        seen = self.seen
-        for w in words:
-            found = seen.get(w)
-            if found is None:
-                found = self.word(w)
-                if len(w) < 64:
-                    if len(seen) > 300_000:
-                        seen.clear()
-                    seen[w] = found
-            out += found
-        return out
+        return [i for w in self.words.findall(text) for i in self.seen.get(w) or self.word(w)]
 
     def decode(self, ids) -> str:
         text = b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")
@@ -338,12 +323,11 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", unigram: bool
     docs = docs.drop("ids")
     size = F.coalesce(F.length(text_col), F.lit(0))
 
-    @F.pandas_udf("array<int>")
-    def whole(texts: pd.Series) -> pd.Series:
+    def whole():
         codec = _codec(model, unigram)
-        return pd.Series([np.array(i, np.int32) for i in codec.encode_all(texts.tolist())])
+        return lambda texts: [codec.encode_all(texts)]
 
-    short = docs.where(size <= chunk).withColumn("ids", whole(text_col))
+    short = add_columns(docs.where(size <= chunk), text_col, [("ids", ArrayType(IntegerType()), pa.list_(pa.int32()))], whole)
     giant = docs.where(size > chunk).select(F.xxhash64(text_col).alias("h"), F.hash(text_col).alias("g"),
                                             F.col(text_col).alias("text")).dropDuplicates(["h", "g"])
 
@@ -397,12 +381,11 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", unigram: bool
 def decode(docs: DataFrame, model: bytes, out_col: str = "decoded") -> DataFrame:
     """Add the text of the column ``ids`` (null: null, no ids: empty)."""
 
-    @F.pandas_udf("string")
-    def text(ids: pd.Series) -> pd.Series:
+    def texts():
         codec = _codec(model, False)
-        return pd.Series([None if i is None else codec.decode(i.tolist()) for i in ids], dtype=object)
+        return lambda rows: [[None if ids is None else codec.decode(ids) for ids in rows]]
 
-    return docs.withColumn(out_col, text("ids"))
+    return add_columns(docs, "ids", [(out_col, StringType(), pa.string())], texts)
 
 
 _CODECS: dict[tuple[bytes, bool], Codec] = {}

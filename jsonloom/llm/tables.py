@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from jsonloom.session import materialize, read_table
 from jsonloom.sources.tables import broadcast_if_small
@@ -32,6 +35,28 @@ def batch(schema: str | pa.Schema, **columns) -> pa.RecordBatch:
          for n, c in columns.items()], schema=schema)
 
 
+def add_columns(df: DataFrame, source: str, columns: list[tuple[str, DataType, pa.DataType]],
+                make: Callable[[], Callable[[list], list[list]]], rows: int = 256) -> DataFrame:
+    """Add columns computed from the column ``source``; they replace columns of their names.
+
+    ``make`` runs once per task and returns a function from some values to a list per new
+    column.  It gets ``rows`` rows at a time, so that only their results are in memory.
+    """
+    kept = df.drop(*[name for name, *_ in columns if name != source])
+
+    def run(batches):
+        compute = make()
+        for b in batches:
+            for at in range(0, b.num_rows, rows):
+                part = b.slice(at, rows)
+                made = compute(part[source].to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, *[pa.array(m, kind) for m, (*_, kind) in zip(made, columns)]],
+                    [*b.schema.names, *[name for name, *_ in columns]])
+
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, *[StructField(n, t) for n, t, _ in columns]]))
+
+
 def stored_side(df: DataFrame) -> DataFrame:
     """Write ``df`` once; mark it for broadcast only if its counted size is small."""
     return broadcast_if_small(materialize(df), 100_000)

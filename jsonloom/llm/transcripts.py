@@ -15,6 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+from jsonloom.llm.tables import add_columns
 
 ROLES = ("system", "user", "assistant")
 # Names that transcripts give to the speakers of each role.
@@ -142,15 +145,12 @@ def format_transcripts(transcripts: DataFrame, model: Model) -> DataFrame:
     The transcript is in the column ``text``; null and empty ones have no turns.  All columns and rows stay;
     columns named ``turns`` and ``chat`` are replaced.
     """
-    kept = transcripts.drop("turns", "chat")
-    turn = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
+    turn = StructType([StructField("role", StringType()), StructField("text", StringType())])
+    arrow = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
 
-    def run(batches):
-        for b in batches:
-            found = [model.turns(t) for t in b["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*b.columns, pa.array(found, turn), pa.array([render(t) for t in found], pa.string())],
-                [*b.schema.names, "turns", "chat"])
+    def both(texts):
+        found = [model.turns(t) for t in texts]
+        return [found, [render(t) for t in found]]
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(run, schema + ", turns array<struct<role: string, text: string>>, chat string")
+    return add_columns(transcripts, "text", [("turns", ArrayType(turn), arrow), ("chat", StringType(), pa.string())],
+                       lambda: both)
