@@ -1,41 +1 @@
-"""Column-level JSON, text and number expressions."""
-
-from jsonloom.functions.json import (
-    KINDS, array_length, as_array, as_object, as_text, binary_key_order, contained_in,
-    contains, element, extract_path, field, field_text, has_all_keys, has_any_key, has_key,
-    is_integer_number, json_text, kind, object_keys, parse_valid, path, path_text,
-    text_object_keys,
-)
-from jsonloom.functions.text import (
-    epoch_seconds_to_timestamp, regexp_replace_first, round_half_even, split_city_state,
-)
-
-__all__ = [
-    "KINDS",
-    "array_length",
-    "as_array",
-    "as_object",
-    "as_text",
-    "binary_key_order",
-    "contained_in",
-    "contains",
-    "element",
-    "extract_path",
-    "field",
-    "field_text",
-    "has_all_keys",
-    "has_any_key",
-    "has_key",
-    "is_integer_number",
-    "json_text",
-    "kind",
-    "object_keys",
-    "parse_valid",
-    "path",
-    "path_text",
-    "text_object_keys",
-    "epoch_seconds_to_timestamp",
-    "regexp_replace_first",
-    "round_half_even",
-    "split_city_state",
-]
+"""Column expressions over JSON values and text."""

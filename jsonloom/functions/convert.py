@@ -86,7 +86,8 @@ def repair_integer_text(t: Column) -> Column:
     values outside the 32-bit range give NULL.
     """
     t = F.trim(t)
-    return F.when(t.rlike(_NUMBER_TEXT), t.try_cast("decimal(38,10)").try_cast("int"))
+    whole = F.regexp_replace(t, r"^([+-]?[0-9]+)\.[0-9]*$", "$1")  # a cast would round long fractions
+    return F.when(t.rlike(_NUMBER_TEXT), whole.try_cast("decimal(38,10)").try_cast("int"))
 
 
 def int_truncated(v: Column, s: Column) -> Column:
@@ -122,14 +123,19 @@ def date(v: Column, s: Column) -> Column:
                   F.try_to_date(_as_string(v), "yyyy-MM-dd"))
 
 
+def _instant(seconds: Column) -> Column:
+    """Instant of Unix seconds; NULL outside the years 1 to 9999."""
+    return F.when(seconds.between(-62135596800, 253402300799), F.timestamp_seconds(seconds))
+
+
 def epoch_timestamp(v: Column, s: Column) -> Column:
     """Instant from whole Unix seconds written as an integer."""
-    return F.timestamp_seconds(long_written(v, s))
+    return _instant(long_written(v, s))
 
 
 def epoch_timestamp_text(v: Column, s: Column) -> Column:
     """Instant from whole Unix seconds, written as an integer or as integer text."""
-    return F.timestamp_seconds(long_exact(v, s))
+    return _instant(long_exact(v, s))
 
 
 def convert(v: Column, to: Converter) -> Converted:

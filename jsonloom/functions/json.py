@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 # Kind names of JSON values, as reported by ``kind``.
 KINDS = ("object", "array", "string", "number", "boolean", "null")
 
-# A \u0000 escape, or a UTF-16 surrogate escape without its partner, preceded
-# by an even number of backslashes (so that the backslash really starts an
-# escape).  Such text parses but holds no valid Unicode string.
+# A \u0000 escape, or a UTF-16 surrogate escape without its partner, in text whose
+# escaped backslashes are blanked out, so that each backslash left starts an
+# escape.  Such text parses but holds no valid Unicode string.
 _BAD_ESCAPE = (
-    r"(?<!\\)(?:\\\\)*\\u(?:0000|[dD][89abAB][0-9a-fA-F]{2}(?!\\u[dD][c-fC-F][0-9a-fA-F]{2}))"
-    r"|(?<!\\)(?:\\\\)*(?<!\\u[dD][89abAB][0-9a-fA-F]{2})\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+    r"\\u(?:0000|[dD][89abAB][0-9a-fA-F]{2}(?!\\u[dD][c-fC-F][0-9a-fA-F]{2}))"
+    r"|(?<!\\u[dD][89abAB][0-9a-fA-F]{2})\\u[dD][c-fC-F][0-9a-fA-F]{2}"
 )
 
 
@@ -47,7 +47,7 @@ def parse_valid(text: Column | str) -> Column:
     first = F.try_variant_get(as_list, "$[0]", "variant")
     single = first.isNotNull() & F.try_variant_get(as_list, "$[1]", "variant").isNull()
     as_member = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
-    escapes_ok = (F.instr(t, "\\u") == 0) | ~t.rlike(_BAD_ESCAPE)
+    escapes_ok = (F.instr(t, "\\u") == 0) | ~F.regexp_replace(t, r"\\\\", "  ").rlike(_BAD_ESCAPE)
     ok = t.isNotNull() & F.is_valid_utf8(t) & escapes_ok & single & as_member.isNotNull()
     return F.when(ok, first)
 
@@ -228,7 +228,10 @@ def _scalar_matches(v: Column, p: Any) -> Column:
     if isinstance(p, bool):
         return (kind(v) == "boolean") & (F.try_variant_get(v, "$", "boolean") == F.lit(p))
     if isinstance(p, (int, float, Decimal)):
-        return (kind(v) == "number") & (F.try_variant_get(v, "$", "double") == F.lit(float(p)))
+        # Integers compare digit by digit; doubles would take 2**53 and its successor as equal.
+        exact = isinstance(p, int) and abs(p) < 10 ** 28
+        to, value = ("decimal(38,10)", Decimal(p)) if exact else ("double", float(p))
+        return (kind(v) == "number") & (F.try_variant_get(v, "$", to) == F.lit(value))
     if isinstance(p, str):
         return _string_is(v, p)
     raise TypeError(f"unsupported JSON pattern value {p!r}")

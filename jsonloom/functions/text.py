@@ -32,14 +32,9 @@ def regexp_replace_first(s: Column, pattern: str, replacement: str) -> Column:
     shifted = replacement
     for n in range(9, 0, -1):
         shifted = shifted.replace(f"${n}", f"${n + 1}")
-    return F.regexp_replace(s, f"(?s)^(.*?){pattern}", f"$1{shifted}")
+    return F.regexp_replace(s, f"(?s)^(.*?)(?:{pattern})", f"$1{shifted}")
 
 
 def round_half_even(x: Column, scale: int = 0) -> Column:
     """Round ties to the even neighbour (2.5 gives 2, -33.5 gives -34)."""
     return F.bround(x, scale)
-
-
-def epoch_seconds_to_timestamp(n: Column) -> Column:
-    """Unix seconds to an instant."""
-    return F.timestamp_seconds(n)

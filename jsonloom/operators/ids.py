@@ -26,20 +26,16 @@ def _offsets(totals: DataFrame, total_col: str) -> DataFrame:
         _P, F.coalesce(F.sum(total_col).over(w), F.lit(0)).alias(_OFF)))
 
 
-def dense_ids(df: DataFrame, id_col: str = "id", start: int | Column = 0,
-              stable_input: bool = False) -> DataFrame:
+def dense_ids(df: DataFrame, id_col: str = "id", start: int | Column = 0) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start + 1 .. start + n`` without gaps.
 
     The order is arbitrary but fixed once assigned.  Ids derive from each
     row's partition and position, so these must not change when a task is
-    recomputed: the rows are written once (``materialize``) first, unless ``stable_input``
-    says that ``df`` is a narrow plan over stored tables (no shuffle), whose
-    partitions always yield the same rows in the same order.
+    recomputed or when executors join: the rows are always written once
+    (``materialize``), with their partition and position, before they are counted.
     """
-    tagged = (df.withColumn(_P, F.spark_partition_id())
-                .withColumn(_M, F.monotonically_increasing_id()))
-    if not stable_input:
-        tagged = materialize(tagged)
+    tagged = materialize(df.withColumn(_P, F.spark_partition_id())
+                         .withColumn(_M, F.monotonically_increasing_id()))
     totals = tagged.groupBy(_P).agg(F.count(F.lit(1)).alias("_n"))
     local = F.col(_M) - F.shiftleft(F.col(_P).cast("long"), 33)
     start_col = start if isinstance(start, Column) else F.lit(start)

@@ -49,6 +49,10 @@ JOB_FIELDS = (
     Field.of("end_date", to=convert.date),
 )
 
+# The strict load takes no salary that would have to be cut.
+STRICT_FIELDS = tuple(Field.of(f.name, to=convert.int_exact) if f.name in ("minimum", "maximum") else f
+                      for f in JOB_FIELDS)
+
 ANALYSIS_COLUMNS = ("id", "position_title", "minimum", "maximum", "start_date", "end_date",
                     "city", "state", "url")
 
@@ -152,7 +156,7 @@ class JobsRun:
 
     def jobs_strict(self) -> DataFrame:
         """Typed jobs that fail the whole load on the first value that doesn't convert."""
-        typed = populate_strict(self.objects, "posting", JOB_FIELDS,
+        typed = populate_strict(self.objects, "posting", STRICT_FIELDS,
                                 keep=["fetch_id", "pos", "captured_at", "captured_by"],
                                 label=["fetch_id", "pos"])
         return self.run.write(typed, "jobs_strict")
@@ -169,13 +173,9 @@ class JobsRun:
         dim = (self.locations.filter(F.col("state").isNotNull())
                .select(F.concat_ws(", ", "city", "state").alias("_key"),
                        F.col("id").alias("location_id")))
-        small = small_enough(dim)
-        links = location_texts(self.jobs).join(F.broadcast(dim) if small else dim,
+        links = location_texts(self.jobs).join(F.broadcast(dim) if small_enough(dim) else dim,
                                                F.col("loc") == F.col("_key"), "left")
-        # With the dimension broadcast the plan is narrow over stored tables,
-        # so row positions are stable and need no extra write before numbering.
-        rows = dense_ids(links.select(F.col("id").alias("job_id"), "loc", "location_id"),
-                         stable_input=small)
+        rows = dense_ids(links.select(F.col("id").alias("job_id"), "loc", "location_id"))
         return self.run.write(rows.select("id", "job_id", "loc", "location_id"), "bridge")
 
     @cached_property
@@ -295,9 +295,10 @@ def strict_jobs_load(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         n = r.jobs_strict().count()
         return spark.createDataFrame([(True, n, None)], "loaded boolean, n_rows long, error string")
-    except Exception as exc:  # the failure is the result being reported
-        msg = str(exc).splitlines()[0][:500]
-        return spark.createDataFrame([(False, None, msg)], "loaded boolean, n_rows long, error string")
+    except Exception as exc:
+        if "USER_RAISED_EXCEPTION" not in str(exc):
+            raise  # not a value that doesn't convert, but a fault of the run
+        return spark.createDataFrame([(False, None, str(exc))], "loaded boolean, n_rows long, error string")
 
 
 def count_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jsonloom.functions import convert
@@ -89,6 +89,13 @@ def validate_envelopes(envelopes: DataFrame) -> DataFrame:
         "n_observations", F.when(F.col("reason").isNull(), array_length(obs_list)))
 
 
+def event_time() -> Column:
+    """Instant of an observation's ``dt`` member; the job fails if it isn't whole seconds."""
+    ts, bad = convert.convert(field("city_data", "dt"), convert.epoch_timestamp)
+    return F.when(bad, F.raise_error(F.concat(F.lit("dt is not whole seconds in observation "),
+                                              F.col("id").cast("string")))).otherwise(ts)
+
+
 class WeatherRun:
     """One run of the weather job over a landing table of envelopes."""
 
@@ -133,7 +140,7 @@ class WeatherRun:
 
     @cached_property
     def linked(self) -> DataFrame:
-        """Observations with ``city`` (matched by name and coordinates) and ``ts``."""
+        """Observations with ``city``, matched by name and coordinates."""
         first_city = pick_per_key(
             self.cities.filter(F.col("city_name").isNotNull() & F.col("lat").isNotNull()
                                & F.col("lon").isNotNull())
@@ -147,11 +154,7 @@ class WeatherRun:
         joined = obs.join(first_city, (obs["_name"] == first_city["city_name"])
                           & (obs["_lat"] == first_city["lat"]) & (obs["_lon"] == first_city["lon"]),
                           "left")
-        ts, bad_ts = convert.convert(field("city_data", "dt"), convert.epoch_timestamp)
-        out = joined.select("id", "fetch_id", "pos", "city_data", "captured_at", "captured_by",
-                            "city", F.when(bad_ts, F.raise_error(F.concat(
-                                F.lit("dt is not whole seconds in observation "),
-                                F.col("id").cast("string")))).otherwise(ts).alias("ts"))
+        out = joined.select("id", "fetch_id", "pos", "city_data", "captured_at", "captured_by", "city")
         linked = self.run.write(out, "observations_linked")
         missing = audit.orphans("city", linked, "city", self.cities, "id").first()["n_violations"]
         if missing:
@@ -172,9 +175,8 @@ class WeatherRun:
                                F.col("city").alias("city_id")])
         typed = typed.withColumn("quarantined", F.size("failed_fields") > 0)
         good, _ = self.run.write_split(typed, "measures_typed", "quarantined")
-        # The typed table is stored, so numbering its scan needs no checkpoint.
         main = dense_ids(good.select("weather_api_data_id", "city_id",
-                                     *[f.name for f in MAIN_MEASURES]), stable_input=True)
+                                     *[f.name for f in MAIN_MEASURES]))
         main = add_columns(main, {"wind_deg": "double", "wind_speed": "double",
                                   "cloudiness_pct": "int"})
         later = good.select("weather_api_data_id", *[f.name for f in LATER_MEASURES])
@@ -188,7 +190,7 @@ class WeatherRun:
 
     @cached_property
     def conditions(self) -> DataFrame:
-        distinct = (self._condition_elements()
+        distinct = (elements(self.observations, field("city_data", "weather"), keep=["id"], value="cond")
                     .select(json_text("cond").alias("_j")).distinct()
                     .select(F.parse_json("_j").alias("cond")))
         icon = convert.convert(field("cond", "icon"), convert.text)[0]
@@ -205,14 +207,14 @@ class WeatherRun:
         rows = self._condition_elements().select(
             F.col("city").alias("city_id"),
             F.try_variant_get(field("cond", "id"), "$", "int").alias("weather_forecast_id"))
-        numbered = dense_ids(rows, stable_input=True)
+        numbered = dense_ids(rows)
         return self.run.write(numbered.select("id", "city_id", "weather_forecast_id"),
                               "condition_bridge")
 
     @cached_property
     def analysis(self) -> DataFrame:
         w = self.linked.select(F.col("id").alias("w_id"), "captured_at", "captured_by",
-                               F.col("ts").alias("forecast_timestamp"), F.col("city").alias("w_city"))
+                               event_time().alias("forecast_timestamp"), F.col("city").alias("w_city"))
         m = self.measures.drop("id", "city_id")
         c = self.cities.select(F.col("id").alias("city_id"), "city_name",
                                F.col("api_id").alias("api_city_id"),
@@ -315,7 +317,7 @@ def link_observations_to_cities(spark: SparkSession, data_dir: str) -> DataFrame
 
 def observation_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's event time from its Unix-seconds ``dt`` member."""
-    return WeatherRun.from_dir(spark, data_dir).linked.select("id", "ts")
+    return WeatherRun.from_dir(spark, data_dir).observations.select("id", event_time().alias("ts"))
 
 
 def weather_measures(spark: SparkSession, data_dir: str) -> DataFrame:

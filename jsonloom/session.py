@@ -88,7 +88,7 @@ class Run:
         """
         target = self.path(table)
         df.write.partitionBy(flag).parquet(target)
-        stored = self.spark.read.parquet(target)
+        stored = self.spark.read.schema(df.schema).parquet(target)  # an empty table has no files
         kept = [c for c in stored.columns if c != flag]
         # Partition values come back as text ("true"/"false").
         is_set = F.col(flag).cast("boolean")

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jsonloom.session import configure, materialize, shared_root
 
 
+def _decoded(path: str) -> Column:
+    """A file path as it is named on disk, from its percent-encoded form."""
+    return F.url_decode(F.regexp_replace(path, r"\+", "%2B"))
+
+
 def load_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file under ``root``: source_file (relative to the
     root), line_no (from 1) and line (exactly, without its line feed).
@@ -35,7 +40,7 @@ def load_lines(spark: SparkSession, root: str) -> DataFrame:
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    relative = F.regexp_replace(F.col("_file"), "^.*?" + re.escape(base.lstrip("/")) + "/", "")
+    relative = F.regexp_replace(_decoded("_file"), "^.*?" + re.escape(base.lstrip("/")) + "/", "")
     line_no = F.col("_before") + F.col("_row") - F.col("_first") + 1
     return raw.join(splits, ["_file", "_block"]).select(
         relative.alias("source_file"), line_no.cast("int").alias("line_no"), "line")

@@ -9,9 +9,17 @@ import pyarrow.parquet as pq
 
 INVALID = object()
 
-_BAD_ESCAPE = re.compile(
-    r"(?<!\\)(?:\\\\)*\\u(?:0000|[dD][89abAB][0-9a-fA-F]{2}(?![\\]u[dD][c-fC-F][0-9a-fA-F]{2}))"
-    r"|(?<!\\)(?:\\\\)*(?<![\\]u[dD][89abAB][0-9a-fA-F]{2})\\u[dD][c-fC-F][0-9a-fA-F]{2}")
+def _texts(v):
+    """Every string in a parsed value, keys included."""
+    if isinstance(v, str):
+        yield v
+    elif isinstance(v, dict):
+        for k, x in v.items():
+            yield k
+            yield from _texts(x)
+    elif isinstance(v, list):
+        for x in v:
+            yield from _texts(x)
 
 
 def _reject(name):
@@ -23,12 +31,13 @@ def parse(text):
     if text is None:
         return INVALID
     t = text.strip(" \t\r\n")
-    if not t or _BAD_ESCAPE.search(t):
+    if not t:
         return INVALID
     try:
-        return json.loads(t, parse_constant=_reject)
+        value = json.loads(t, parse_constant=_reject)
     except ValueError:
         return INVALID
+    return INVALID if any(re.search("[\0\ud800-\udfff]", x) for x in _texts(value)) else value
 
 
 def kind(v):
