@@ -151,9 +151,15 @@ def test_audit_and_purge(spark, tables):
     assert {r.fetch_id for r in clean.collect()} == want
 
 
+def _needs_repair(v):
+    """Whether a salary is not an integer as written."""
+    return (_int_truncated(v)[1] or isinstance(v, float)
+            or isinstance(v, str) and not re.fullmatch(r"\s*[+-]?[0-9]+\s*", v))
+
+
 def test_strict_load_reports_failure(spark, tables):
     row = jobs.strict_jobs_load(spark, tables).first()
-    bad = any(_int_truncated(e.get(k))[1] or _date(e.get(d))[1]
+    bad = any(_needs_repair(e.get(k)) or _date(e.get(d))[1]
               for _, _, e in _postings(tables) if isinstance(e, dict)
               for k, d in (("minimum", "start_date"), ("maximum", "end_date")))
     assert row.loaded is (not bad)
