@@ -89,9 +89,8 @@ def validate_envelopes(envelopes: DataFrame) -> DataFrame:
         "n_observations", F.when(F.col("reason").isNull(), array_length(obs_list)))
 
 
-def event_time() -> Column:
+def event_time(ts: Column, bad: Column) -> Column:
     """Instant of an observation's ``dt`` member; the job fails if it isn't whole seconds."""
-    ts, bad = convert.convert(field("city_data", "dt"), convert.epoch_timestamp)
     return F.when(bad, F.raise_error(F.concat(F.lit("dt is not whole seconds in observation "),
                                               F.col("id").cast("string")))).otherwise(ts)
 
@@ -154,7 +153,9 @@ class WeatherRun:
         joined = obs.join(first_city, (obs["_name"] == first_city["city_name"])
                           & (obs["_lat"] == first_city["lat"]) & (obs["_lon"] == first_city["lon"]),
                           "left")
-        out = joined.select("id", "fetch_id", "pos", "city_data", "captured_at", "captured_by", "city")
+        ts, bad_ts = convert.convert(field("city_data", "dt"), convert.epoch_timestamp)
+        out = joined.select("id", "fetch_id", "pos", "city_data", "captured_at", "captured_by", "city",
+                            ts.alias("ts"), bad_ts.alias("bad_ts"))  # only readers of the time fail on it
         linked = self.run.write(out, "observations_linked")
         missing = audit.orphans("city", linked, "city", self.cities, "id").first()["n_violations"]
         if missing:
@@ -214,7 +215,7 @@ class WeatherRun:
     @cached_property
     def analysis(self) -> DataFrame:
         w = self.linked.select(F.col("id").alias("w_id"), "captured_at", "captured_by",
-                               event_time().alias("forecast_timestamp"), F.col("city").alias("w_city"))
+                               event_time(F.col("ts"), F.col("bad_ts")).alias("forecast_timestamp"), F.col("city").alias("w_city"))
         m = self.measures.drop("id", "city_id")
         c = self.cities.select(F.col("id").alias("city_id"), "city_name",
                                F.col("api_id").alias("api_city_id"),
@@ -317,7 +318,8 @@ def link_observations_to_cities(spark: SparkSession, data_dir: str) -> DataFrame
 
 def observation_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's event time from its Unix-seconds ``dt`` member."""
-    return WeatherRun.from_dir(spark, data_dir).observations.select("id", event_time().alias("ts"))
+    time = convert.convert(field("city_data", "dt"), convert.epoch_timestamp)
+    return WeatherRun.from_dir(spark, data_dir).observations.select("id", event_time(*time).alias("ts"))
 
 
 def weather_measures(spark: SparkSession, data_dir: str) -> DataFrame:
