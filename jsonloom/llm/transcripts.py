@@ -57,14 +57,19 @@ class Model:
 
     def roles(self, text: str) -> list[tuple[str, bool, str]]:
         """Role, whether a turn begins, and contents of every line."""
-        lines, blank = [], True
+        lines, blank, alone = [], True, False
         for line in text.split("\n"):
             role, rest = split_marker(line)
-            lines.append((role, rest, look(rest, blank)))
+            shown = self.marker[role]
+            if role is None or rest:  # a marker on a line of its own tells nothing of the speaker's lines
+                shown = shown + self.looks[:, look(rest, blank)]
+            if alone and role is None:  # what follows it is its turn
+                shown[::2] += np.log(1e-9)
+            lines.append((rest, shown))
             blank = not line.strip()
+            alone = not rest.strip() and (alone or role is not None)
         score, back = None, []
-        for role, _, kind in lines:
-            shown = self.marker[role] + self.looks[:, kind]
+        for _, shown in lines:
             if score is None:
                 score = self.first + shown
             else:
@@ -75,7 +80,7 @@ class Model:
         path = [state]
         for ways in reversed(back):
             path.append(state := int(ways[state]))
-        return [(*STATES[s], rest) for s, (_, rest, _) in zip(reversed(path), lines)]
+        return [(*STATES[s], rest) for s, (rest, _) in zip(reversed(path), lines)]
 
     def turns(self, text: str | None) -> list[dict[str, str]]:
         """The turns of a transcript; turns without contents are left out."""
@@ -88,6 +93,38 @@ class Model:
         return [t for t in joined if t["text"]]
 
 
+def shares(counts: np.ndarray, rare: float = 0.01) -> np.ndarray:
+    """Counts as shares of their row, of which ``rare`` is dealt evenly.
+
+    What never occurred keeps the same probability however much was counted.
+    """
+    total = counts.sum(axis=-1, keepdims=True)
+    even = 1 / counts.shape[-1]
+    return (1 - rare) * np.where(total > 0, counts / np.maximum(total, 1), even) + rare * even
+
+
+def model_of(first: np.ndarray, steps: np.ndarray, looks: np.ndarray) -> Model:
+    """The model of counted first roles, steps between roles, and looks of lines by state.
+
+    Turns follow each other with or without a blank line between, which their texts do not tell, so
+    both are as likely before a turn.  A speaker follows themselves only as often as counted.
+    """
+    begins, goes_on = looks[::2].sum(axis=1), looks[1::2].sum(axis=1)
+    stay = shares(np.stack([begins, goes_on], axis=1))[:, 1]
+    looks = looks.copy()
+    looks[::2] = looks[::2].reshape(len(ROLES), -1, 2).mean(axis=2).repeat(2, axis=1)
+    turn = shares(steps)
+    own = np.arange(len(ROLES))
+    turn[own, own] = steps[own, own] / np.maximum(steps.sum(axis=1), 1)
+    moves = np.full((len(STATES), len(STATES)), 1e-9)
+    for a in range(len(STATES)):
+        moves[a, a // 2 * 2 + 1] += stay[a // 2]
+        moves[a, ::2] += (1 - stay[a // 2]) * turn[a // 2]
+    start = np.full(len(STATES), 1e-9)
+    start[::2] += shares(first)
+    return Model(start, moves, shares(looks))
+
+
 def fit_model(conversations: DataFrame) -> Model:
     """Learn steps between roles and the looks of their lines from labelled turns.
 
@@ -101,37 +138,28 @@ def fit_model(conversations: DataFrame) -> Model:
         seen: Counter = Counter()
         for b in batches:
             for role, text in zip(b["role"].to_pylist(), b["text"].to_pylist()):
-                blank, state = True, 2 * ROLES.index(role)
+                blank, state = False, 2 * ROLES.index(role)
                 for k, line in enumerate(text.split("\n")):
                     seen[state + (k > 0), look(line, blank)] += 1
                     blank = not line.strip()
         yield pa.RecordBatch.from_pylist([{"state": s, "look": k, "n": n} for (s, k), n in seen.items()], schema=pa.schema(
             [("state", pa.int32()), ("look", pa.int32()), ("n", pa.int64())]))
 
-    looks = np.ones((len(STATES), LOOKS))
+    looks = np.zeros((len(STATES), LOOKS))
     for r in known.select("role", "text").mapInArrow(count, "state int, look int, n long").groupBy(
             "state", "look").agg(F.sum("n").alias("n")).collect():
         looks[r.state, r.look] += r.n
     # The turn before is found by its number, so a very long conversation needs no task of its own.
     turns = known.select("conv_id", "turn", "role").distinct()
     before = turns.select("conv_id", (F.col("turn") + 1).alias("turn"), F.col("role").alias("before"))
-    steps = np.ones((3, 3))
-    first = np.ones(len(ROLES))
+    steps = np.zeros((len(ROLES), len(ROLES)))
+    first = np.zeros(len(ROLES))
     for r in turns.join(before, ["conv_id", "turn"], "left").groupBy("before", "role").count().collect():
         if r.before is None:
             first[ROLES.index(r.role)] += r["count"]
         else:
             steps[ROLES.index(r.before), ROLES.index(r.role)] += r["count"]
-    begins = looks[::2].sum(axis=1)
-    goes_on = looks[1::2].sum(axis=1)
-    stay = goes_on / (goes_on + begins)
-    moves = np.full((len(STATES), len(STATES)), 1e-9)
-    for a in range(len(STATES)):
-        moves[a, a // 2 * 2 + 1] += stay[a // 2]
-        moves[a, ::2] += (1 - stay[a // 2]) * steps[a // 2] / steps[a // 2].sum()
-    start = np.full(len(STATES), 1e-9)
-    start[::2] += first / first.sum()
-    return Model(start, moves, looks / looks.sum(axis=1, keepdims=True))
+    return model_of(first, steps, looks)
 
 
 def render(turns: list[dict[str, str]]) -> str:

@@ -81,6 +81,18 @@ def test_roles_return_from_marked_and_unmarked_turns(spark):
     assert [role for role, _ in out[5]] == ["user", "assistant", "user"]
 
 
+@pytest.mark.parametrize("between", ["\n", "\n\n"])
+def test_marked_turns_return_after_learning_from_many_chats(spark, between):
+    # Made-up chats whose speakers write alike, so that only markers tell them apart.
+    many = spark.range(100_000).selectExpr("id AS conv_id", "explode(sequence(0L, 3L)) AS turn").selectExpr(
+        "conv_id", "turn", "IF(turn % 2 = 0, 'user', 'assistant') AS role", "'One line.\\nAnd one more.' AS text")
+    fitted = transcripts.fit_model(many)
+    for user, assistant in (("User: ", "Assistant: "), ("### Human:\n", "### Assistant:\n"), ("[user] ", "[bot] ")):
+        said = [(role, f"Line {k}.\nMore of {k}.") for k in range(4) for role in ("user", "assistant")]
+        raw = between.join((user if role == "user" else assistant) + text for role, text in said)
+        assert [(t["role"], t["text"]) for t in fitted.turns(raw)] == said
+
+
 def test_counts_of_texts(texts):
     for _, text in texts:
         words = (text or "").encode().split()
