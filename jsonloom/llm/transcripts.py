@@ -48,28 +48,41 @@ class Model:
     """Log-probabilities of first states, steps, looks and markers."""
 
     def __init__(self, first: np.ndarray, steps: np.ndarray, looks: np.ndarray, marked: float = 0.8,
-                 wrong: float = 0.01):
+                 renamed: float = 0.005):
         self.first, self.steps, self.looks = np.log(first), np.log(steps), np.log(looks)
-        self.marker = {None: np.log([1 - marked if begins else 0.999 for _, begins in STATES])}
+        self.marker = {(None, True): np.log([1 - marked if begins else 0.999 for _, begins in STATES])}
+        by_chance = 0.0005  # text that merely reads like a marker, as "Answer: 42"
         for seen in ROLES:
-            self.marker[seen] = np.log([(marked if role == seen else wrong) if begins else 0.0005
-                                        for role, begins in STATES])
+            for usual in (True, False):
+                self.marker[seen, usual] = np.log([
+                    (marked * (1 if usual else renamed) if role == seen else (1 - marked) * by_chance)
+                    if begins else by_chance for role, begins in STATES])
 
     def roles(self, text: str) -> list[tuple[str, bool, str]]:
-        """Role, whether a turn begins, and contents of every line."""
+        """Role, whether a turn begins, and contents of every line.
+
+        Only a marker that begins a turn of its role is taken off.  A transcript mostly keeps to one
+        marker a role and one kind of signs, so others are more likely text.
+        """
         lines, blank, alone = [], True, False
+        names: dict[str | None, str] = {}
         for line in text.split("\n"):
             role, rest = split_marker(line)
-            shown = self.marker[role]
+            usual = True
+            if role:
+                marker = "".join(line[:len(line) - len(rest)].lower().split())
+                sign = "" if marker[0].isalpha() else marker[0]
+                usual = names.setdefault(None, sign) == sign and names.setdefault(role, marker) == marker
+            shown = self.marker[role, usual]
             if role is None or rest:  # a marker on a line of its own tells nothing of the speaker's lines
                 shown = shown + self.looks[:, look(rest, blank)]
             if alone and role is None:  # what follows it is its turn
                 shown[::2] += np.log(1e-9)
-            lines.append((rest, shown))
+            lines.append((role, line, rest, shown))
             blank = not line.strip()
             alone = not rest.strip() and (alone or role is not None)
         score, back = None, []
-        for _, shown in lines:
+        for *_, shown in lines:
             if score is None:
                 score = self.first + shown
             else:
@@ -80,7 +93,8 @@ class Model:
         path = [state]
         for ways in reversed(back):
             path.append(state := int(ways[state]))
-        return [(*STATES[s], rest) for s, (rest, _) in zip(reversed(path), lines)]
+        return [(*STATES[s], rest if STATES[s] == (role, True) else line)
+                for s, (role, line, rest, _) in zip(reversed(path), lines)]
 
     def turns(self, text: str | None) -> list[dict[str, str]]:
         """The turns of a transcript; turns without contents are left out."""

@@ -93,6 +93,15 @@ def test_marked_turns_return_after_learning_from_many_chats(spark, between):
         assert [(t["role"], t["text"]) for t in fitted.turns(raw)] == said
 
 
+def test_text_that_reads_like_a_marker_stays(spark):
+    # Made-up chats: learning material, then an answer with lines that begin like markers.
+    turns = [(c, t, "user" if t % 2 == 0 else "assistant", "One line.\nAnd one more.") for c in range(50) for t in range(4)]
+    fitted = transcripts.fit_model(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    answer = "It is this one.\nModel: X200\nAnswer: 42\n## Instructions\nTurn it on."
+    out = fitted.turns(f"User: Which one?\nAssistant: {answer}\nUser: Thanks")
+    assert [(t["role"], t["text"]) for t in out] == [("user", "Which one?"), ("assistant", answer), ("user", "Thanks")]
+
+
 def test_counts_of_texts(texts):
     for _, text in texts:
         words = (text or "").encode().split()
