@@ -1,6 +1,7 @@
 """From raw documents to token ids: rules, shared lines, near copies, source mix, encoding.
 
 Each stage reads what the one before kept.  All but the last return the columns of ``documents``.
+Ids may be null or repeated: what a stage decides stays with the row it was decided for.
 """
 
 from __future__ import annotations
@@ -13,10 +14,15 @@ from jsonloom.llm.tables import corpus
 from jsonloom.session import configure, materialize
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row's columns once more, in the struct ``_whole``."""
+    return docs.withColumn("_whole", F.struct(*docs.columns))
+
+
 def quality_rules_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    judged = quality_rules.apply_rules(docs, corpus(spark, sf_dir, "labels"))
-    return docs.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi")
+    judged = quality_rules.apply_rules(whole_rows(docs), corpus(spark, sf_dir, "labels"), carried=["_whole"])
+    return judged.where("kept").select("_whole.*")
 
 
 def line_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,16 +32,20 @@ def line_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def near_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """One document of each group of near copies: one with the smallest id, null last."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def source_mix_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, a repeated one in as many rows."""
-    taken = mixing.mix_sources(docs).where("taken > 0").select(
-        "doc_id", F.explode(F.array_repeat(F.lit(1), (F.col("taken") / F.col("size")).cast("int"))))
-    return docs.join(taken.select("doc_id"), "doc_id").select(docs.columns)
+    taken = mixing.mix_sources(whole_rows(docs), carried=["_whole"]).where("taken > 0")
+    times = F.array_repeat(F.lit(1), (F.col("taken") / F.col("size")).cast("int"))
+    return taken.select("_whole", F.explode(times)).select("_whole.*")
 
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jsonloom.llm.tables import stored_side
 from jsonloom.session import materialize
@@ -131,7 +132,8 @@ def take_documents(sized: DataFrame, wanted: DataFrame, seed: int = 42) -> DataF
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
-                most: int = 2, seed: int = 42, max_patterns: int = 10_000) -> DataFrame:
+                most: int = 2, seed: int = 42, max_patterns: int = 10_000,
+                carried: Sequence[str] = ()) -> DataFrame:
     """How many words of each document a mix of the sources takes.
 
     ``source`` is a text, or an array of texts where sources overlap.  Sources in
@@ -139,6 +141,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     ``doc_id``, ``size``, ``source_size`` and ``target`` (summed over its sources) and
     ``taken``: a document is taken whole, 0 to ``most`` times.  Null ids and repeated rows
     are documents like any other; empty texts have size 0 and give nothing.
+    The columns ``carried`` of ``docs`` stay on their rows.
     The network of patterns is solved in one place, so more than
     ``max_patterns`` distinct source sets raise an error.
     """
@@ -147,17 +150,18 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     else:
         pattern = F.array(F.col("source").cast("string"))
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                        F.to_json(pattern).alias("pattern"), pattern.alias("sources"))
+                        F.to_json(pattern).alias("pattern"), pattern.alias("sources"), *carried)
 
     def run(batches):
         for b in batches:
             size = [len(t.split()) if t else 0 for t in b["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([b["doc_id"], b["pattern"], b["sources"],
-                                              pa.array(size, pa.int64())],
-                                             ["doc_id", "pattern", "sources", "size"])
+                                              pa.array(size, pa.int64()), *[b[c] for c in carried]],
+                                             ["doc_id", "pattern", "sources", "size", *carried])
 
     sized = materialize(keyed.withColumn("text", F.col("text").cast("binary")).mapInArrow(
-        run, "doc_id long, pattern string, sources array<string>, size long"))
+        run, StructType([*StructType.fromDDL("doc_id long, pattern string, sources array<string>, size long"),
+                         *[docs.schema[c] for c in carried]])))
     rows = sized.groupBy("pattern").agg(F.first("sources").alias("sources"),
                                         F.sum("size").alias("size")).limit(max_patterns + 1).collect()
     if len(rows) > max_patterns:
@@ -177,4 +181,4 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         "pattern string, supply double, wanted double, source_size long, target double")
     taken = take_documents(sized.drop("sources"), plan, seed)
     return taken.join(F.broadcast(plan.select("pattern", "source_size", "target")), "pattern").select(
-        "doc_id", "size", "source_size", "target", "taken")
+        "doc_id", "size", "source_size", "target", "taken", *carried)

@@ -7,6 +7,7 @@ flattened into arrays of nodes, and every row steps down all trees at once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -101,7 +102,7 @@ def fit_trees(x: np.ndarray, y: np.ndarray, signs: np.ndarray, trees: int = 60,
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, least: float = 0.5, min_words: int = 50,
-                most_repeated: int = 50, max_labels: int = 20_000) -> DataFrame:
+                most_repeated: int = 50, max_labels: int = 20_000, carried: Sequence[str] = ()) -> DataFrame:
     """Judge every document; returns its counts, ``base_failed``, ``score`` and ``kept``.
 
     A document fails the base rules with fewer than ``min_words`` words or with
@@ -109,9 +110,9 @@ def apply_rules(docs: DataFrame, labels: DataFrame, least: float = 0.5, min_word
     are kept if the trees, fitted to at most ``max_labels`` labelled documents,
     score them ``least`` or more.  Null and empty texts have no words and fail.
     Without labels of both kinds, the base rules decide alone.  A repeated row
-    is judged as often as it comes.
+    is judged as often as it comes.  The columns ``carried`` of ``docs`` stay on their rows.
     """
-    stats = materialize(document_statistics(docs))
+    stats = materialize(document_statistics(docs, carried))
     sample = labelled_sample(stats, labels, max_labels)
     signs = np.array([MONOTONE.get(f, 0) for f in FEATURES])
     trees = fit_trees(features(sample), sample["quality"].astype(float), signs)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from jsonloom.llm.tables import WHITE_SPACE
 
@@ -53,18 +55,18 @@ def counts(text: str | None) -> tuple[int, ...]:
             capitals, capitals + int(ascii_counts[97:123].sum()))
 
 
-def document_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``COUNTS`` of every row, over its whole text."""
-    schema = pa.schema([("doc_id", pa.int64()), *[(c, pa.int64()) for c in COUNTS]])
+def document_statistics(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """``doc_id`` and the ``COUNTS`` of every row, over its whole text, and the columns ``carried``."""
+    names = ["doc_id", *COUNTS, *carried]
 
     def run(batches):
         for b in batches:
             rows = np.array([counts(t) for t in b["text"].to_pylist()], np.int64).reshape(-1, len(COUNTS))
             yield pa.RecordBatch.from_arrays(
-                [b["doc_id"], *[pa.array(np.ascontiguousarray(c)) for c in rows.T]], schema=schema)
+                [b["doc_id"], *[pa.array(np.ascontiguousarray(c)) for c in rows.T], *[b[c] for c in carried]], names)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *carried).mapInArrow(
+        run, StructType([StructField(c, LongType()) for c in ("doc_id", *COUNTS)] + [docs.schema[c] for c in carried]))
 
 
 FEATURES = ("log_words", "word_length", "symbol_share", "repeated_line_share", "repeated_word_share",
@@ -92,5 +94,5 @@ def labelled_sample(stats: DataFrame, labels: DataFrame, most: int, seed: int =
     marks = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(
         F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("quality").cast("int").alias("quality"))
     drawn = marks.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(most)
-    rows = stats.join(drawn, "doc_id").orderBy("doc_id", *COUNTS).limit(most).toPandas()
+    rows = stats.select("doc_id", *COUNTS).join(drawn, "doc_id").orderBy("doc_id", *COUNTS).limit(most).toPandas()
     return {k: rows[k].to_numpy() for k in (*COUNTS, "quality")}
