@@ -26,9 +26,13 @@ from pyspark.sql.types import StringType
 from jsonloom.llm.tables import add_columns
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
-SILENT = frozenset("script style noscript template head title svg iframe object textarea select math canvas".split())
+                   "small span strike strong sub sup time tt u var wbr object math mi mn mo ms mtext mspace mrow mfrac msqrt "
+                   "mroot mstyle merror mpadded mphantom menclose msub msup msubsup munder mover munderover "
+                   "mmultiscripts mprescripts mtable mtr mtd semantics annotation annotation-xml".split())
+SILENT = frozenset("script style noscript template head title svg iframe textarea select canvas".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# What a head may hold; anything else ends it, as its end tag is optional.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # An opening tag of the first kind closes an open one of the second.
 CLOSES = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
@@ -60,7 +64,15 @@ class Blocks(HTMLParser):
                 (label for *_, label in reversed(self.open) if label), None)))
         self.text, self.linked = [], 0
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" and any(t == "head" for t, *_ in self.open):
+            self.handle_endtag("head")
+        elif tag not in IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.text.append(" ")
         if tag not in INLINE and tag != "br":
@@ -98,6 +110,8 @@ class Blocks(HTMLParser):
                 break  # a stray inline end tag closes no block
 
     def handle_data(self, data):
+        if data.strip():
+            self.end_head()
         if self.open and any(t in SILENT for t, *_ in self.open):
             return
         self.text.append(data)

@@ -65,6 +65,14 @@ def test_extraction_of_odd_pages(spark):
     assert got[2] == got[3] == ("", 0) and 4 in got
 
 
+@pytest.mark.parametrize("start", ["<head><title>T</title><body>", "<head><title>T</title>", "<head><meta charset='utf-8'></head><body>"])
+def test_extraction_without_optional_tags_and_with_formulas(start):
+    field = html_extract.fit_field(html_extract.labelled_pages())
+    page = (f"<html>{start}<article><p>The sum <math><mi>a</mi><mo>+</mo><mn>1</mn></math> is small.</p>"
+            "<p>See <object data='x.pdf'>the printed page</object> for more.</p></article></body></html>")
+    assert html_extract.main_text(page, field) == "The sum a+1 is small.\n\nSee the printed page for more."
+
+
 def test_roles_return_from_marked_and_unmarked_turns(spark):
     # Made-up chats: questions by users, longer answers by assistants.
     rng = random.Random(1)
