@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jsonloom.llm import (embedding_dedup, html_extract, line_dedup, mixing, quality_classifier,
-                          quality_rules, sentencepiece_codec, simhash, substring_dedup)
+from jsonloom.llm import (embedding_dedup, filter_audit, html_extract, lexical_search, line_dedup, mixing, packing,
+                          quality_classifier, quality_rules, sentencepiece_codec, simhash, substring_dedup)
 from jsonloom.llm.tables import corpus
 
 
@@ -77,3 +77,20 @@ def encoded(docs: DataFrame, model: bytes) -> DataFrame:
     found = sentencepiece_codec.decode(sentencepiece_codec.encode(docs, model), model, "_decoded")
     same = F.col("_decoded") == F.translate(F.coalesce("text", F.lit("")), sentencepiece_codec.SPACE, " ")
     return found.withColumns({"n_tokens": F.size("ids"), "round_trip": same}).drop("_decoded")
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(corpus(spark, data_dir), corpus(spark, data_dir, "benchmark"))
+
+
+def filter_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove at every step of every order, per language."""
+    return filter_audit.filter_orders(corpus(spark, data_dir), corpus(spark, data_dir, "labels"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """The place of every document's tokens in training sequences of 4096; ``tokenizer`` is a JSON file."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        return packing.pack(packing.token_pieces(corpus(spark, data_dir), f.read(), with_ids=False))
