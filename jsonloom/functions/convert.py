@@ -18,6 +18,8 @@ from typing import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jsonloom.functions.numbers import spelled
+
 Converter = Callable[[Column, Column], Column]
 Converted = tuple[Column, Column]
 
@@ -62,6 +64,16 @@ def json(v: Column, s: Column) -> Column:
     return F.when(present(s), F.to_json(v))
 
 
+def text_as_written(v: Column, s: Column) -> Column:
+    """``text`` of a member whose document was parsed with marked numbers: ``12.0`` stays ``12.0``."""
+    return spelled(text(v, s))
+
+
+def json_as_written(v: Column, s: Column) -> Column:
+    """``json`` of a member whose document was parsed with marked numbers."""
+    return spelled(json(v, s))
+
+
 def int_exact(v: Column, s: Column) -> Column:
     """32-bit integer from a number written as an integer or from integer text.
 
@@ -110,6 +122,14 @@ def long_written(v: Column, s: Column) -> Column:
     return F.when(is_integer(s), F.try_variant_get(v, "$", "bigint"))
 
 
+def long_whole(v: Column, s: Column) -> Column:
+    """64-bit integer from a number with a whole value, however written (``5e2``, ``500.0``)."""
+    real = F.try_variant_get(v, "$", "double")
+    return (F.when(is_integer(s), F.try_variant_get(v, "$", "bigint"))
+            .when(s.startswith("DECIMAL") & _as_string(v).rlike(_INT_TEXT), _as_string(v).try_cast("bigint"))
+            .when((s == "DOUBLE") & (real == F.floor(real)), real.try_cast("decimal(38,0)").try_cast("bigint")))
+
+
 def double(v: Column, s: Column) -> Column:
     """Double from a number, or from numeric text."""
     return (F.when(is_number(s), F.try_variant_get(v, "$", "double"))

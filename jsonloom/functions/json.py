@@ -228,10 +228,14 @@ def _scalar_matches(v: Column, p: Any) -> Column:
     if isinstance(p, bool):
         return (kind(v) == "boolean") & (F.try_variant_get(v, "$", "boolean") == F.lit(p))
     if isinstance(p, (int, float, Decimal)):
-        # Integers compare digit by digit; doubles would take 2**53 and its successor as equal.
-        exact = isinstance(p, int) and abs(p) < 10 ** 28
-        to, value = ("decimal(38,10)", Decimal(p)) if exact else ("double", float(p))
-        return (kind(v) == "number") & (F.try_variant_get(v, "$", to) == F.lit(value))
+        # Numbers written without exponent are kept to the last digit and print in one plain form;
+        # those with an exponent are doubles.
+        plain = format(Decimal(str(p)), "f")
+        plain = plain.rstrip("0").rstrip(".") if "." in plain else plain
+        same = F.when(F.schema_of_variant(v).isin("DOUBLE", "FLOAT"),
+                      F.try_variant_get(v, "$", "double") == F.lit(float(p))).otherwise(
+            F.try_variant_get(v, "$", "string") == F.lit("0" if p == 0 else plain))
+        return (kind(v) == "number") & same
     if isinstance(p, str):
         return _string_is(v, p)
     raise TypeError(f"unsupported JSON pattern value {p!r}")

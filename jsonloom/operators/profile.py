@@ -18,6 +18,7 @@ from jsonloom.functions import convert
 from jsonloom.functions.json import (
     as_array, as_object, field, is_integer_number, json_text, kind, kind_of_type,
 )
+from jsonloom.functions.numbers import mark_numbers, spelled
 from jsonloom.operators.unnest import members
 from jsonloom.session import materialize
 
@@ -76,28 +77,25 @@ def unconvertible(objects: DataFrame, pages: DataFrame, doc: str,
     ``objects`` has ``fetch_id, pos, posting_id`` and the parsed ``doc``;
     ``pages`` has ``fetch_id`` and the page text ``response`` (copies of a
     page may repeat; only pages holding a failure are read).  A VARIANT
-    normalises number spelling (``98000.0`` reads back as ``98000``), so the
-    raw value is taken from the page text, which is parsed once per page
-    holding a failure.
+    normalises number spelling (``98000.0`` reads back as ``98000``), so those
+    pages are parsed again with marked numbers.
     """
     parts = []
     for name, check in checks.items():
         v = field(F.col(doc), name)
         _, failed = convert.convert(v, check)
         parts.append(objects.filter(failed).select(
-            "fetch_id", "pos", "posting_id", F.lit(name).alias("field"),
-            kind(v).alias("_k"), json_text(v).alias("_j")))
+            "fetch_id", "pos", "posting_id", F.lit(name).alias("field")))
     fails = reduce(lambda a, b: a.unionByName(b), parts)
     per_page = fails.groupBy("fetch_id").agg(
-        F.collect_list(F.struct("pos", "posting_id", "field", "_k", "_j")).alias("_items"))
+        F.collect_list(F.struct("pos", "posting_id", "field")).alias("_items"))
     texts = (pages.join(per_page.select("fetch_id"), "fetch_id", "left_semi")
              .dropDuplicates(["fetch_id"])
-             .select("fetch_id", F.from_json("response", "array<string>").alias("_raw")))
+             .select("fetch_id", F.parse_json(mark_numbers(F.col("response"))).alias("_page")))
     hit = per_page.join(texts, "fetch_id").select(
-        "fetch_id", "_raw", F.explode("_items").alias("_it"))
-    raw_member = F.from_json(F.element_at("_raw", F.col("_it.pos") + 1), "map<string,string>")
-    raw = F.when(F.col("_it._k") == "string", F.col("_it._j")).otherwise(
-        F.coalesce(F.element_at(raw_member, F.col("_it.field")), F.col("_it._j")))
+        "fetch_id", as_array("_page").alias("_raw"), F.explode("_items").alias("_it"))
+    posting = as_object(F.element_at("_raw", F.col("_it.pos") + 1))
+    raw = spelled(json_text(F.element_at(posting, F.col("_it.field"))))
     return hit.select("fetch_id", F.col("_it.pos").alias("pos"),
                       F.col("_it.posting_id").alias("posting_id"),
                       F.col("_it.field").alias("field"), raw.alias("raw"))

@@ -28,6 +28,7 @@ from jsonloom.functions.json import (
     TRIM_SQL, VALID_JSON_SQL,
     as_array, field, field_text, json_text, kind, parse_valid,
 )
+from jsonloom.functions.numbers import canonical_json
 from jsonloom.functions.text import split_city_state
 from jsonloom.operators.ids import dense_ids, prefix_sum, rank_by
 from jsonloom.operators.merge import drop_copies
@@ -305,7 +306,7 @@ def count_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact number of distinct location elements, compared as JSON values."""
     el = elements(JobsRun.from_dir(spark, data_dir).jobs.filter(kind("locations") == "array"),
                   "locations", value="e")
-    return el.agg(F.count_distinct(json_text("e")).cast("long").alias("n_locations"))
+    return el.agg(F.count_distinct(canonical_json(json_text("e"))).cast("long").alias("n_locations"))
 
 
 def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,7 +318,7 @@ def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     el = elements(JobsRun.from_dir(spark, data_dir).jobs.filter(kind("locations") == "array"),
                   "locations", value="e")
-    return el.agg(F.approx_count_distinct(json_text("e"), rsd=0.01).cast("double")
+    return el.agg(F.approx_count_distinct(canonical_json(json_text("e")), rsd=0.01).cast("double")
                   .alias("n_locations_est"))
 
 

@@ -24,15 +24,16 @@ from jsonloom.functions.json import (
     as_array, as_text, binary_key_order, contains, element, extract_path, field, has_all_keys,
     has_any_key, has_key, json_text, kind, parse_valid, path, text_object_keys,
 )
+from jsonloom.functions.numbers import mark_numbers, spelled
 from jsonloom.operators import audit
 from jsonloom.operators.records import Field, populate
 from jsonloom.operators.unnest import elements, members, zip_unnest
 from jsonloom.session import Run, read_table
 
 PERSON_FIELDS = (
-    Field.of("id"), Field.of("last_name"), Field.of("first_name"), Field.of("email"),
-    Field.of("phone"), Field.of("gender"), Field.of("company"),
-    Field.of("position", to=convert.json),
+    *(Field.of(name, to=convert.text_as_written)
+      for name in ("id", "last_name", "first_name", "email", "phone", "gender", "company")),
+    Field.of("position", to=convert.json_as_written),
 )
 
 
@@ -65,34 +66,37 @@ class PeopleRun:
 
     @cached_property
     def persons(self) -> DataFrame:
-        # Each list element is paired with its raw text, which keeps the
-        # document order of its keys (the parsed form sorts them).
+        # Each list element is paired with its raw text, which keeps the document order
+        # of its keys (the parsed form sorts them) and, marked, the spelling of its numbers.
+        marked = mark_numbers(F.col("text_json"))
         zipped = F.arrays_zip(as_array("doc").alias("person"),
-                              F.from_json("text_json", "array<string>").alias("person_text"))
+                              F.from_json(marked, "array<string>").alias("person_text"))
         listed = (self.valid.filter(kind("doc") == "array")
                   .select("line_id", F.posexplode(zipped).alias("pos", "z"))
                   .select("line_id", F.col("pos").cast("int").alias("pos"),
                           F.col("z.person").alias("person"), F.col("z.person_text").alias("person_text")))
         single = self.valid.filter(kind("doc") == "object").select(
             "line_id", F.lit(0).alias("pos"), F.col("doc").alias("person"),
-            F.col("text_json").alias("person_text"))
-        both = listed.filter(kind("person") == "object").unionByName(single)
-        out = both.select("line_id", "pos", as_text(field("person", "id")).alias("person_id"),
-                          "person", "person_text")
+            marked.alias("person_text"))
+        both = listed.filter(kind("person") == "object").unionByName(single).withColumn(
+            "as_written", F.parse_json("person_text"))
+        out = both.select("line_id", "pos", spelled(as_text(field("as_written", "id"))).alias("person_id"),
+                          "person", "person_text", "as_written")
         return self.run.write(out, "persons")
 
     @cached_property
     def typed_all(self) -> DataFrame:
         """All person objects typed, before the gender check."""
-        typed = populate(self.persons, "person", PERSON_FIELDS,
+        typed = populate(self.persons, "as_written", PERSON_FIELDS,
                          keep=["line_id", "pos", field("person", "position").alias("position_v"),
+                               path("as_written", ["position", "skills"]).alias("skills_as_written"),
                                kind(field("person", "gender")).alias("gender_kind")])
         return typed.drop("failed_fields").withColumn(
             "position_v", F.when(kind("position_v") != "null", F.col("position_v")))
 
     @cached_property
     def people(self) -> DataFrame:
-        too_wide = (F.col("gender_kind") == "string") & (F.char_length("gender") > 1)
+        too_wide = F.coalesce((F.col("gender_kind") == "string") & (F.char_length("gender") > 1), F.lit(False))
         good, _ = self.run.write_split(self.typed_all.withColumn("quarantined", too_wide),
                                        "people", "quarantined")
         return good.drop("gender_kind")
@@ -213,9 +217,8 @@ def people_containing_pattern(spark: SparkSession, data_dir: str,
 def person_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per element of each position's skills list, as text."""
     p = PeopleRun.from_dir(spark, data_dir).people
-    skills = p.select("line_id", "pos", field("position_v", "skills").alias("skills"))
-    el = elements(skills, "skills", keep=["line_id", "pos"], pos="n", value="s")
-    return el.select("line_id", "pos", "n", as_text("s").alias("skill"))
+    el = elements(p, "skills_as_written", keep=["line_id", "pos"], pos="n", value="s")
+    return el.select("line_id", "pos", "n", spelled(as_text("s")).alias("skill"))
 
 
 def people_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:

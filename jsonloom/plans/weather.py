@@ -30,6 +30,7 @@ from jsonloom.functions.json import (
     TRIM_SQL, VALID_JSON_SQL,
     array_length, contains, field, json_text, kind, parse_valid,
 )
+from jsonloom.functions.numbers import canonical_json
 from jsonloom.functions.text import round_half_even
 from jsonloom.operators import audit
 from jsonloom.operators.ids import dense_ids, prefix_sum, rank_by
@@ -95,6 +96,11 @@ def event_time(ts: Column, bad: Column) -> Column:
                                               F.col("id").cast("string")))).otherwise(ts)
 
 
+def condition_id(cond: str) -> Column:
+    """The condition's id as an integer; NULL unless it is a number with a whole value."""
+    return convert.convert(field(cond, "id"), convert.long_whole)[0].try_cast("int")
+
+
 class WeatherRun:
     """One run of the weather job over a landing table of envelopes."""
 
@@ -192,11 +198,11 @@ class WeatherRun:
     @cached_property
     def conditions(self) -> DataFrame:
         distinct = (elements(self.observations, field("city_data", "weather"), keep=["id"], value="cond")
-                    .select(json_text("cond").alias("_j")).distinct()
-                    .select(F.parse_json("_j").alias("cond")))
+                    .select(json_text("cond").alias("_j")).groupBy(canonical_json(F.col("_j")).alias("_value"))
+                    .agg(F.min("_j").alias("_j")).select(F.parse_json("_j").alias("cond")))
         icon = convert.convert(field("cond", "icon"), convert.text)[0]
         out = distinct.select(
-            F.try_variant_get(field("cond", "id"), "$", "int").alias("id"),
+            condition_id("cond").alias("id"),
             icon.alias("icon_id"),
             F.concat(F.lit(ICON_PREFIX), icon, F.lit(".png")).alias("icon_url"),
             convert.convert(field("cond", "main"), convert.text)[0].alias("category"),
@@ -207,7 +213,7 @@ class WeatherRun:
     def condition_bridge(self) -> DataFrame:
         rows = self._condition_elements().select(
             F.col("city").alias("city_id"),
-            F.try_variant_get(field("cond", "id"), "$", "int").alias("weather_forecast_id"))
+            condition_id("cond").alias("weather_forecast_id"))
         numbered = dense_ids(rows)
         return self.run.write(numbered.select("id", "city_id", "weather_forecast_id"),
                               "condition_bridge")
