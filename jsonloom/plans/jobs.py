@@ -152,9 +152,15 @@ class JobsRun:
                 F.when(kind("locations_v") != "null", F.col("locations_v")).alias("locations"),
                 "captured_at", "captured_by", "failed_fields",
                 (F.size("failed_fields") > 0).alias("quarantined")]
-        good, _ = self.run.write_split(self._typed().select(*cols), "jobs", "quarantined")
+        good, self._failed = self.run.write_split(self._typed().select(*cols), "jobs", "quarantined")
         return good.drop("failed_fields")
 
+    @cached_property
+    def quarantined_jobs(self) -> DataFrame:
+        """Postings with a value that doesn't convert, and the names of the failing fields."""
+        self.jobs
+        return self._failed
+
     def jobs_strict(self) -> DataFrame:
         """Typed jobs that fail the whole load on the first value that doesn't convert."""
         typed = populate_strict(self.objects, "posting", STRICT_FIELDS,
@@ -354,16 +360,23 @@ def jobs_in_location(spark: SparkSession, data_dir: str, loc: str = "Fort Calder
 
 
 def upsert_jobs_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the typed jobs into a table keyed by id, keeping the latest capture."""
-    from jsonloom.operators.merge import upsert_latest
+    """Merge the typed jobs into a stored table keyed by id, keeping the latest capture.
+
+    The pages of the last day are merged into the table that all earlier ones left.
+    """
+    from jsonloom.operators.store import LOAD, StoredTables
     r = JobsRun.from_dir(spark, data_dir)
     changes = r.jobs.filter(F.col("id").isNotNull()).select(
         "id", "url", "position_title", "minimum", "maximum", "rate_interval_code", "start_date",
         "end_date", json_text("locations").alias("locations"), "captured_at", "captured_by",
         F.col("fetch_id").alias("last_fetch_id"), F.col("pos").alias("_pos"))
-    merged = upsert_latest(spark, None, changes, ["id"], ["captured_at", "last_fetch_id", "_pos"],
-                           r.run.path("jobs_by_id"))
-    return merged.drop("_pos")
+    last_day = F.to_date("captured_at") == F.lit(changes.agg(F.to_date(F.max("captured_at"))).first()[0])
+    store = StoredTables(spark, r.run.path("stored"))
+    for batch in (changes.where(~last_day), changes.where(last_day)):
+        load = store.begin([])
+        store.upsert(load, "jobs", batch, ["id"], ("captured_at", "last_fetch_id", "_pos"))
+        store.commit(load)
+    return store.newest("jobs", ["id"]).drop("_pos", LOAD)
 
 
 def job_tables_audit(spark: SparkSession, data_dir: str) -> DataFrame:

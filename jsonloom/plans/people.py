@@ -26,6 +26,7 @@ from jsonloom.functions.json import (
 )
 from jsonloom.functions.numbers import mark_numbers, spelled
 from jsonloom.operators import audit
+from jsonloom.operators.merge import pick_per_key
 from jsonloom.operators.records import Field, populate
 from jsonloom.operators.unnest import elements, members, zip_unnest
 from jsonloom.session import Run, read_table
@@ -102,6 +103,25 @@ class PeopleRun:
         return good.drop("gender_kind")
 
 
+def person_table(people: DataFrame) -> DataFrame:
+    """One row per id, whole from the person's last row (by line, then position), with the position's members typed.
+
+    ``n_rows`` counts the rows merged.  Skills are the distinct strings of the list, ordered by bytes.
+    """
+    position = F.col("position_v")
+    skills = field(position, "skills")
+    strings = F.transform(F.filter(as_array(skills), lambda s: kind(s) == "string"),
+                          lambda s: F.try_variant_get(s, "$", "string"))
+    title = field(position, "title")
+    rows = people.where("id IS NOT NULL").select(
+        "id", "line_id", "pos", "last_name", "first_name", "email", "phone", "gender", "company",
+        F.when(kind(title) == "string", F.try_variant_get(title, "$", "string")).alias("title"),
+        *[convert.convert(field(position, c), convert.long_whole)[0].alias(c) for c in ("salary", "bonus")],
+        F.when(kind(skills) == "array", F.array_sort(F.array_distinct(strings))).alias("skills"))
+    last = pick_per_key(rows, ["id"], [F.col("line_id"), F.col("pos")], highest=True, count_as="n_rows")
+    return last.drop("line_id", "pos")
+
+
 PEOPLE_COLUMNS = ("line_id", "pos", "id", "last_name", "first_name", "email", "phone", "gender",
                   "company", "position")
 
@@ -231,3 +251,11 @@ def people_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         audit.count_where("email_not_null", t, F.col("email").isNull()),
         audit.count_where("position_not_null", t, F.col("position").isNull()),
     ])
+
+
+def people_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons merged by id, stored with a table of their skills that is taken from the stored persons."""
+    r = PeopleRun.from_dir(spark, data_dir)
+    persons = r.run.write(person_table(r.people), "persons_merged")
+    r.run.write(persons.select(F.col("id").alias("person_id"), F.explode("skills").alias("skill")), "person_skills")
+    return persons

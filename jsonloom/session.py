@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,10 @@ REQUIRED_CONF = {
 }
 
 
+# Folder that takes tables written by ``materialize`` while a run stages its work.
+_STAGING: ContextVar[str | None] = ContextVar("staging", default=None)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the library relies on to ``spark``."""
     for key, value in REQUIRED_CONF.items():
@@ -53,6 +60,28 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; storage errors are raised, not taken for a missing path."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
+
+@contextmanager
+def staging(spark: SparkSession, name: str) -> Iterator["Run"]:
+    """A run whose tables, and those ``materialize`` writes meanwhile, are deleted at the end.
+
+    What is to last must be written elsewhere before: plans that read the staged tables fail afterwards.
+    """
+    run = Run(spark, f"staging-{name}")
+    before = _STAGING.set(run.folder)
+    try:
+        yield run
+    finally:
+        _STAGING.reset(before)
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run.folder)
+        hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop, True)
+
+
 class Run:
     """A folder of tables written by one run of a job.
 
@@ -103,7 +132,7 @@ def materialize(df: DataFrame) -> DataFrame:
     (partition tags, row positions) are fixed by the write.
     """
     spark = df.sparkSession
-    target = os.path.join(shared_root(spark), "materialized", uuid.uuid4().hex)
+    target = os.path.join(_STAGING.get() or shared_root(spark), "materialized", uuid.uuid4().hex)
     df.write.parquet(target)
     return spark.read.parquet(target)
 

@@ -15,9 +15,9 @@ from jsonloom.plans import jobs
 import models
 
 
-def _good_pages(data_dir):
+def _good_pages(data_dir, table="job_pages"):
     seen, out = set(), []
-    for r in models.rows(os.path.join(data_dir, "job_pages.parquet")):
+    for r in models.rows(os.path.join(data_dir, f"{table}.parquet")):
         if r["fetch_id"] in seen:
             continue
         seen.add(r["fetch_id"])
@@ -29,8 +29,8 @@ def _good_pages(data_dir):
     return out
 
 
-def _postings(data_dir):
-    return [(r["fetch_id"], pos, e) for r, v, reason in _good_pages(data_dir) if reason is None
+def _postings(data_dir, table="job_pages"):
+    return [(r["fetch_id"], pos, e) for r, v, reason in _good_pages(data_dir, table) if reason is None
             for pos, e in enumerate(v)]
 
 
@@ -61,9 +61,9 @@ def _date(v):
         return None, True
 
 
-def _typed(data_dir):
+def _typed(data_dir, table="job_pages"):
     out = []
-    for fid, pos, e in _postings(data_dir):
+    for fid, pos, e in _postings(data_dir, table):
         if not isinstance(e, dict):
             continue
         conv = {"minimum": _int_truncated(e.get("minimum")), "maximum": _int_truncated(e.get("maximum")),
