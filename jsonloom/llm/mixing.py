@@ -16,9 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from jsonloom.llm.tables import stored_side
+from jsonloom.llm.tables import computed, stored_side
 from jsonloom.session import materialize
 
 SLOTS = 1024  # steps of the seeded order; each is cut into as many again
@@ -149,19 +148,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         pattern = F.array_sort(F.array_distinct(F.coalesce("source", F.array(F.lit(None).cast("string")))))
     else:
         pattern = F.array(F.col("source").cast("string"))
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                        F.to_json(pattern).alias("pattern"), pattern.alias("sources"), *carried)
-
-    def run(batches):
-        for b in batches:
-            size = [len(t.split()) if t else 0 for t in b["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([b["doc_id"], b["pattern"], b["sources"],
-                                              pa.array(size, pa.int64()), *[b[c] for c in carried]],
-                                             ["doc_id", "pattern", "sources", "size", *carried])
-
-    sized = materialize(keyed.withColumn("text", F.col("text").cast("binary")).mapInArrow(
-        run, StructType([*StructType.fromDDL("doc_id long, pattern string, sources array<string>, size long"),
-                         *[docs.schema[c] for c in carried]])))
+    size = computed(F.col("text").cast("binary"), "long", lambda: lambda texts: pa.array(
+        [len(t.split()) if t else 0 for t in texts], pa.int64()))
+    sized = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.to_json(pattern).alias("pattern"),
+                                    pattern.alias("sources"), size.alias("size"), *carried))
     rows = sized.groupBy("pattern").agg(F.first("sources").alias("sources"),
                                         F.sum("size").alias("size")).limit(max_patterns + 1).collect()
     if len(rows) > max_patterns:

@@ -70,13 +70,8 @@ def token_ids(spark: SparkSession, data_dir: str, model: str | None = None) -> D
 
 
 def encoded(docs: DataFrame, model: bytes) -> DataFrame:
-    """``docs`` with ``ids``, ``n_tokens`` and ``round_trip``: the ids decode to the text.
-
-    The sign U+2581 stands for a space in SentencePiece, so it decodes to one.
-    """
-    found = sentencepiece_codec.decode(sentencepiece_codec.encode(docs, model), model, "_decoded")
-    same = F.col("_decoded") == F.translate(F.coalesce("text", F.lit("")), sentencepiece_codec.SPACE, " ")
-    return found.withColumns({"n_tokens": F.size("ids"), "round_trip": same}).drop("_decoded")
+    """``docs`` with ``ids``, ``n_tokens`` and ``round_trip``: the ids decode to the text."""
+    return sentencepiece_codec.encode(docs, model, check="round_trip").withColumn("n_tokens", F.size("ids"))
 
 
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,17 +15,16 @@ from __future__ import annotations
 
 import re
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import StringType
 from sentencepiece import SentencePieceProcessor
 
-from jsonloom.llm.tables import add_columns
+from jsonloom.llm.tables import add_columns, computed
 from jsonloom.session import materialize
 
 SPACE = "▁"
@@ -65,7 +64,7 @@ class Codec:
         pairs = sorted((self.place[p[:k]] * len(order) + self.place[p[k:]], i) for p, i in self.place.items()
                        for k in range(1, len(p)) if p[:k] in self.place and p[k:] in self.place)
         self.pairs, self.made = np.array(pairs, np.int64).reshape(-1, 2).T.copy()
-        self.seen: dict[str, list[int]] = {}
+        self.seen: dict[str, bytes] = {}  # ids as 32-bit integers
         self.follows: dict[tuple[str, str], bool] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -102,7 +101,7 @@ class Codec:
                 heappush(heap, (-score[p], k, p))
         return [p for p in part if p]
 
-    def merge_all(self, words: list[str]) -> list[list[int]]:
+    def merge_all(self, words: list[str]) -> list[bytes]:
         """Ids of many words of known characters: one merge in every word at a time."""
         longest, n = max(map(len, words)), len(self.place)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -134,7 +133,8 @@ class Codec:
             left = np.flatnonzero(at)
             made[left, at[left] - 1] = join(ids[left, at[left] - 1], best[left])
         ends = (done < n).sum(axis=1).tolist()
-        return [row[:e] for row, e in zip(self.at_place[done].tolist(), ends)]
+        found, width = self.at_place[done].astype(np.int32).tobytes(), 4 * done.shape[1]
+        return [found[at:at + 4 * e] for at, e in zip(range(0, len(found), width), ends)]
 
     def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of whole texts; none for null and empty ones."""
@@ -149,8 +149,8 @@ class Codec:
             plain = sorted((w for w in new if len(w) <= 40 and not odd(w)), key=len)
             for j in range(0, len(plain), 4096):
                 seen.update(zip(plain[j:j + 4096], self.merge_all(plain[j:j + 4096])))
-        seen.update([(w, self.word(w)) for w in new if w not in seen])
-        return [np.fromiter(chain.from_iterable(map(seen.__getitem__, ws)), np.int32) for ws in words]
+        seen.update([(w, np.array(self.word(w), np.int32).tobytes()) for w in new if w not in seen])
+        return [np.frombuffer(b"".join(map(seen.__getitem__, ws)), np.int32) for ws in words]
 
     def weight(self, last: str | None, piece: str) -> float:
         """The weight of ``piece`` after ``last``; single characters are always pieces."""
@@ -214,7 +214,8 @@ class Codec:
 
     def encode(self, text: str) -> list[int]:
         """Ids of normalised text that begins and ends where no piece crosses."""
-        return [i for w in self.words.findall(text) for i in self.seen.get(w) or self.word(w)]
+        return [i for w in self.words.findall(text)
+                for i in (np.frombuffer(self.seen[w], np.int32).tolist() if w in self.seen else self.word(w))]
 
     def decode(self, ids) -> str:
         text = b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")
@@ -312,22 +313,31 @@ def best_states(matrices: list[np.ndarray], last: list[bool]) -> list[int]:
 
 
 def encode(docs: DataFrame, model: bytes, text_col: str = "text", unigram: bool = False,
-           chunk: int = CHUNK) -> DataFrame:
+           chunk: int = CHUNK, check: str | None = None) -> DataFrame:
     """Add ``ids``, the SentencePiece ids of the text, as the library gives them.
 
     ``model`` is the content of a model file that keeps texts as they are but for spaces (no
     Unicode normalisation) and puts one space in front.  Null and empty
     texts give no ids.  Texts longer than ``chunk`` characters are encoded by many tasks at once.  All
-    columns and rows stay, repeated ones too; a column named ``ids`` is replaced.
+    columns and rows stay, repeated ones too; a column named ``ids`` is replaced, and so is one named ``check``:
+    it tells whether the ids decode to the text.  The sign U+2581 stands for a space here and decodes to one.
     """
-    docs = docs.drop("ids")
+    docs = docs.drop("ids", *([check] if check else []))
     size = F.coalesce(F.length(text_col), F.lit(0))
 
     def whole():
         codec = _codec(model, unigram)
-        return lambda texts: [codec.encode_all(texts)]
 
-    short = add_columns(docs.where(size <= chunk), text_col, [("ids", ArrayType(IntegerType()), pa.list_(pa.int32()))], whole)
+        def run(texts: list[str | None]) -> pa.Array:
+            ids = codec.encode_all(texts)
+            same = [codec.decode(i.tolist()) == (t or "").replace(SPACE, " ") for i, t in zip(ids, texts)] \
+                if check else [None] * len(ids)
+            return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())], ["ids", "same"])
+        return run
+
+    held = next(n for n in map("encoded{}".format, range(len(docs.columns) + 1)) if n not in docs.columns)
+    short = docs.where(size <= chunk).withColumn(held, computed(text_col, "struct<ids: array<int>, same: boolean>", whole))
+    short = short.select(*docs.columns, F.col(held)["ids"].alias("ids"), *([F.col(held)["same"].alias(check)] if check else []))
     giant = docs.where(size > chunk).select(F.xxhash64(text_col).alias("h"), F.hash(text_col).alias("g"),
                                             F.col(text_col).alias("text")).dropDuplicates(["h", "g"])
 
@@ -375,6 +385,9 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", unigram: bool
               .select(F.col("h").alias("_h"), F.col("g").alias("_g"), F.flatten("parts.ids").alias("ids")))
     long = docs.where(size > chunk).join(traced, (F.xxhash64(text_col) == F.col("_h"))
                                          & (F.hash(text_col) == F.col("_g"))).drop("_h", "_g")
+    if check:
+        same = F.col(held) == F.translate(F.col(text_col), SPACE, " ")
+        long = decode(long, model, held).withColumn(check, same).drop(held)
     return short.unionByName(long)
 
 

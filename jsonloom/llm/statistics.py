@@ -9,9 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from jsonloom.llm.tables import WHITE_SPACE
+from jsonloom.llm.tables import WHITE_SPACE, computed
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct_words",
           "n_text_lines", "n_digits", "n_stops", "n_commas", "n_capitals", "n_letters")
@@ -57,16 +56,15 @@ def counts(text: str | None) -> tuple[int, ...]:
 
 def document_statistics(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """``doc_id`` and the ``COUNTS`` of every row, over its whole text, and the columns ``carried``."""
-    names = ["doc_id", *COUNTS, *carried]
-
-    def run(batches):
-        for b in batches:
-            rows = np.array([counts(t) for t in b["text"].to_pylist()], np.int64).reshape(-1, len(COUNTS))
-            yield pa.RecordBatch.from_arrays(
-                [b["doc_id"], *[pa.array(np.ascontiguousarray(c)) for c in rows.T], *[b[c] for c in carried]], names)
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *carried).mapInArrow(
-        run, StructType([StructField(c, LongType()) for c in ("doc_id", *COUNTS)] + [docs.schema[c] for c in carried]))
+    def make():
+        def run(texts: list[str | None]) -> pa.Array:
+            rows = np.array([counts(t) for t in texts], np.int64).reshape(-1, len(COUNTS))
+            return pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in rows.T], list(COUNTS))
+        return run
+
+    found = computed(F.col("text").cast("string"), "struct<" + ", ".join(f"{c}: long" for c in COUNTS) + ">", make)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), found.alias("_counts"), *carried).select(
+        "doc_id", "_counts.*", *carried)
 
 
 FEATURES = ("log_words", "word_length", "symbol_share", "repeated_line_share", "repeated_word_share",

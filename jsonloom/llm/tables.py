@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -57,6 +57,21 @@ def add_columns(df: DataFrame, source: str, columns: list[tuple[str, DataType, p
     return kept.mapInArrow(run, StructType([*kept.schema.fields, *[StructField(n, t) for n, t, _ in columns]]))
 
 
+def computed(source: Column | str, kind: str, make: Callable[[], Callable[[list], pa.Array]], rows: int = 256) -> Column:
+    """A column of type ``kind`` computed from ``source``, the only column that leaves the JVM.
+
+    ``make`` runs once per task and returns a function from some values to as many results.
+    """
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compute = make()
+        for values in batches:
+            for at in range(0, len(values), rows):
+                yield compute(values.slice(at, rows).to_pylist())
+
+    # Spark would compute a deterministic column again for every filter on it.
+    return F.arrow_udf(run, kind).asNondeterministic()(source)
+
+
 def stored_side(df: DataFrame) -> DataFrame:
     """Write ``df`` once; mark it for broadcast only if its counted size is small."""
     return broadcast_if_small(materialize(df), 100_000)
