@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jsonloom.llm import line_dedup, mixing, quality_rules, queries, simhash
-from jsonloom.llm.tables import corpus
+from jsonloom.llm.tables import corpus, stored_side
 from jsonloom.session import configure, materialize
 
 
@@ -36,9 +36,10 @@ def near_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
     groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
         F.col("doc_id").alias("_row"), "component_id")
-    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+    groups = groups.join(rows.select("_row", "doc_id"), "_row").withColumn("order", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    first = groups.groupBy("component_id").agg(F.min("order").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = groups.join(first, "component_id").where("order > first").select("_row")
+    return rows.join(stored_side(copies), "_row", "left_anti").select(docs.columns)  # only copies move, not texts
 
 
 def source_mix_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

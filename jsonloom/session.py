@@ -24,6 +24,8 @@ REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.variant.writeShredding.enabled": "false",
+    # Rows are sent to Python tasks by 8 MB, not 64: long texts take less memory on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8388608",
 }
 
 
