@@ -11,14 +11,14 @@ Bad pages and postings that don't convert go to ``bad_pages`` and ``bad_jobs``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jsonloom.functions.json import as_array, as_object, field_text, json_text, kind
 from jsonloom.functions.numbers import canonical_json
 from jsonloom.functions.text import split_city_state
 from jsonloom.operators.history import revisions
-from jsonloom.operators.ids import number_in_order
+from jsonloom.operators.ids import number_in_order, prefix_sum
 from jsonloom.operators.store import LOAD, StoredTables
 from jsonloom.operators.unnest import elements
 from jsonloom.plans.jobs import JobsRun, validate_pages
@@ -130,3 +130,48 @@ def posting_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     differ = F.filter(keys, lambda k: ~F.element_at("_old", k).eqNullSafe(F.element_at("_new", k)))
     return both.select("posting_id", "revision", "fetch_id", "pos", "search_query", "captured_at", "posting",
                        F.when(F.col("revision") > 1, differ).alias("changed_keys"))
+
+
+def complete_crawls(pages: DataFrame, step: int = 100) -> tuple[DataFrame, DataFrame]:
+    """Crawls that reached the end of their search, and the pages of each.
+
+    A crawl starts at a search's first page and holds the pages up to the next one.  It is complete when it has every
+    page from 0 in steps of ``step`` and the last is empty.  Complete crawls are numbered over all searches
+    (``crawl``), one after the other within each.  ``pages`` are good pages.
+    """
+    opens = (F.col("page_from") == 0).cast("int")
+    seen = prefix_sum(pages.select("search_query", "captured_at", "fetch_id", "page_from", "n_postings"),
+                      [F.col(c) for c in ("search_query", "captured_at", "fetch_id")], weight=opens, out_col="before")
+    seen = seen.withColumn("start", F.col("before") + opens)
+    place = F.struct("captured_at", "fetch_id")
+    found = seen.groupBy("search_query", "start").agg(
+        F.min(F.when(opens == 1, place)).alias("first"), F.count_distinct("page_from").alias("n"),
+        F.max(F.struct("page_from", (F.col("n_postings") == 0).alias("empty"))).alias("end"),
+        F.bool_and(F.col("page_from") % step == 0).alias("even"))
+    whole = found.where((F.col("end.page_from") == (F.col("n") - 1) * step) & F.col("end.empty") & F.col("even")
+                        & F.col("first").isNotNull()).select("search_query", "start", F.col("first.captured_at").alias("opened_at"),
+                                                             F.col("first.fetch_id").alias("first_crawl"))
+    whole = number_in_order(whole, [F.col(c) for c in ("search_query", "opened_at", "first_crawl")], "crawl")
+    whole = Run(pages.sparkSession, "crawls").write(whole, "crawls")
+    return whole.drop("start"), seen.join(whole.select("search_query", "start", "crawl"), ["search_query", "start"]).select("fetch_id", "crawl")
+
+
+def posting_listing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each search listed each posting, by its complete crawls."""
+    run = Run(spark, "listing_periods")
+    pages = validate_pages(read_table(spark, data_dir, "job_recrawls"), dedupe=False).where("reason IS NULL")
+    pages = run.write(pages.drop("response"), "pages")
+    crawls, members = complete_crawls(pages)
+    listed = elements(pages, "doc", keep=["fetch_id", "search_query"], value="posting").where(kind("posting") == "object").select(
+        "fetch_id", "search_query", field_text("posting", "id").alias("posting_id")).where("posting_id IS NOT NULL")
+    listed = listed.join(members, "fetch_id").select("posting_id", "search_query", "crawl").distinct()
+    # Crawls in a row have numbers in a row, so number less rank is one value per unbroken run.
+    rank = F.row_number().over(Window.partitionBy("posting_id", "search_query").orderBy("crawl"))
+    runs = listed.withColumn("run", F.col("crawl") - rank).groupBy("posting_id", "search_query", "run").agg(
+        F.min("crawl").alias("from"), F.max("crawl").alias("to"), F.count("*").alias("n_crawls"))
+    at = lambda name, *columns: crawls.select(F.col("crawl").alias(name), *columns)
+    after = crawls.select((F.col("crawl") - 1).alias("to"), "search_query", F.col("opened_at").alias("gone_at"))
+    return (runs.join(at("from", "first_crawl", F.col("opened_at").alias("listed_from")), "from")
+            .join(at("to", F.col("opened_at").alias("last_listed")), "to")
+            .join(after, ["to", "search_query"], "left")
+            .select("posting_id", "search_query", "first_crawl", "listed_from", "last_listed", "gone_at", "n_crawls"))

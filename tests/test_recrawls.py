@@ -130,3 +130,35 @@ def test_upserted_jobs_match_model(spark, tables):
     rows = upsert_jobs_by_id(spark, tables).collect()
     assert {r.id: (r.url, r.minimum, r.end_date, models.canon(r.locations), r.last_fetch_id) for r in rows} == want
     assert len(rows) == len(want)
+
+
+def test_listing_periods_match_model(spark, tables):
+    searches, want = {}, set()
+    for r in _captured(tables).values():
+        v = models.parse(r["response"])
+        if r["http_status"] == 200 and isinstance(v, list):
+            searches.setdefault(r["search_query"], []).append((r["captured_at"], r["fetch_id"], r["page_from"], v))
+    for search, pages in searches.items():
+        crawls = []
+        for page in sorted(pages, key=lambda p: p[:2]):
+            if page[2] == 0:
+                crawls.append([])
+            if crawls:
+                crawls[-1].append(page)
+        complete = []
+        for crawl in crawls:
+            starts = sorted({p[2] for p in crawl})
+            if starts == list(range(0, 100 * len(starts), 100)) and any(p[2] == starts[-1] and not p[3] for p in crawl):
+                ids = {str(e["id"]) for p in crawl for e in p[3] if isinstance(e, dict) and e.get("id") is not None}
+                complete.append((crawl[0][0], crawl[0][1], ids))
+        for posting_id in {i for c in complete for i in c[2]}:
+            run = []
+            for at, fetch_id, ids in [*complete, (None, None, ())]:
+                if posting_id in ids:
+                    run.append((at, fetch_id))
+                elif run:
+                    want.add((posting_id, search, run[0][1], run[0][0], run[-1][0], at, len(run)))
+                    run = []
+    rows = [tuple(r) for r in recrawls.posting_listing_periods(spark, tables).collect()]
+    plain = lambda row: tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") else v for v in row)
+    assert set(map(plain, rows)) == set(map(plain, want)) and len(rows) == len(want)
