@@ -144,6 +144,9 @@ def labelled_pages(pages: int = 240, seed: int = 7) -> list[str]:
         kinds = [lambda: f'<div {named("ad", "ads", "advert", "advertisement", "banner", "sponsored", "promo")}>{text}</div>',
                  lambda: f'<div {named("cookie", "notice", "consent", "cookie-notice", "alert", "popup", "newsletter", "subscribe")}><p>{text}</p></div>',
                  lambda: f"<form><label>{say(1, 4, '')}</label><input><button>{say(1, 2, '')}</button><p>{text}</p></form>",
+                 lambda: f"<form>{say(1, 5, '')}<input><button>{say(1, 2, '')}</button></form>",
+                 lambda: f'<section {named("comments", "discussion", "replies")}>' + "".join(
+                     f'<article class="comment"><p>{say(3, 40)}</p></article>' for _ in range(rng.randint(1, 4))) + "</section>",
                  lambda: f'<{box} {named("comments", "comment", "comment-list", "discussion", "replies", "responses")}><h3>{say(1, 3, "")}</h3>'
                          + "".join(f'<div class="comment"><p>{say(3, 60)}</p></div>' for _ in range(rng.randint(1, 5))) + f"</{box}>",
                  lambda: f"<aside>{rng.choice([links(4), f'<p>{text}</p>', f'<h3>{say(1, 4, str())}</h3>{links(3)}', text])}</aside>",
@@ -151,7 +154,7 @@ def labelled_pages(pages: int = 240, seed: int = 7) -> list[str]:
         if not inside:
             kinds += [lambda: f"<nav>{links(rng.randint(2, 9))}</nav>", lambda: f"<header><h2>{say(1, 6, '')}</h2>{rng.choice([links(4), text])}</header>",
                       lambda: f'<div {named("header", "topbar", "masthead", "nav", "navigation")}>{rng.choice([links(5), text])}</div>']
-        return f'<div data-label="other">{rng.choice(kinds)()}</div>'
+        return re.sub(r"^<(\w+)", r'<\1 data-label="other"', rng.choice(kinds)())
 
     def page() -> str:
         parts = [f"<h1>{say(2, 12, rng.choice(['', '.']))}</h1>"] if rng.random() < 0.9 else []
@@ -161,8 +164,10 @@ def labelled_pages(pages: int = 240, seed: int = 7) -> list[str]:
                                      f"<table><tr><td>{say(1, 4, '')}</td><td>{say(1, 4, '')}</td></tr></table>", f"<pre>{say(3, 30)}</pre>"]))
             if rng.random() < 0.12:
                 parts.append(other(inside=True))
-        tag = rng.choice(["article"] * 4 + ["main", f'div {named("content", "article", "post", "entry", "story", "main")}'])
+        tag = rng.choice(["article"] * 4 + ["div", "div", "main", f'div {named("content", "article", "post", "entry", "story", "main")}'])
         body = f'<{tag} data-label="main">{"".join(parts)}</{tag.split()[0]}>'
+        if rng.random() < 0.3:
+            body = f"<div>{body}</div>"
         before, after = ("".join(other() for _ in range(rng.randint(0, 4))) for _ in range(2))
         foot = f'<footer data-label="other">{rng.choice(["&copy; ", ""])}{say(1, 15)}{rng.choice(["", links(4)])}</footer>' * (rng.random() < 0.9)
         return f"<html><head><title>{say(2, 8, '')}</title></head><body>{before}{body}{after}{foot}</body></html>"

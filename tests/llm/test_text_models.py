@@ -173,3 +173,19 @@ def test_overlapping_sources_share_documents(spark):
     sent = mixing.route([100, 100, 100], [[0], [1], [0, 1]], [180, 60], passes=2)
     assert sent.sum(axis=0) == pytest.approx([180, 60])
     assert sent.sum(axis=1).max() <= 100 + 1e-6  # nothing is repeated while other words are left
+
+
+ARTICLE = "<h1>Title of it</h1><p>First words of the article are here.</p>{}<p>More words follow here in the text.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<div><div>" + ARTICLE.format("") + "</div></div><footer>Copyright</footer>",
+    "<nav><ul><li><a href='/'>Home</a></li></ul></nav><div>" + ARTICLE.format("") + "</div>",
+    "<article>" + ARTICLE.format("<form>Subscribe now<input><button>Go</button></form>") + "</article>",
+    "<main>" + ARTICLE.format("") + "<section id='comments'><article class='comment'><p>I like this very much.</p></article></section></main>",
+])
+def test_extraction_of_plain_and_nested_layouts(spark, page):
+    """Made-up pages: an article in plain parts, a form inside it, comments marked up as articles."""
+    pages = spark.createDataFrame([(1, "u", f"<html><body>{page}</body></html>")], "page_id long, url string, html string")
+    assert html_extract.extract(pages).first()["text"] == \
+        "Title of it\n\nFirst words of the article are here.\n\nMore words follow here in the text."
