@@ -10,10 +10,12 @@ from __future__ import annotations
 import os
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jsonloom.operators.ids import number_in_order
 from jsonloom.operators.merge import pick_per_key
 from jsonloom.session import configure, path_exists
 
@@ -47,6 +49,15 @@ class StoredTables:
         now = self.state()
         return Load(now.number + 1, now.batches + batches, now.segments)
 
+    def begin_days(self, days: list[str]) -> tuple[Load, list[str]]:
+        """A load of those ``days`` (dates as text) that are not loaded yet, and their list; they must follow all loaded ones."""
+        load = self.begin([])
+        days = [d for d in sorted(days) if d not in load.batches]
+        if days and load.batches and days[0] < max(load.batches):
+            raise ValueError(f"{days[0]} comes before a day already loaded")
+        load.batches += days
+        return load, days
+
     def add(self, load: Load, table: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the load's segment of ``table`` and return them as stored."""
         path = os.path.join(self.folder, table, f"{load.number:06d}-{uuid.uuid4().hex[:12]}")
@@ -54,6 +65,19 @@ class StoredTables:
         load.segments[table] = [*load.segments.get(table, []), path]
         return self.spark.read.parquet(path)
 
+    def unseen(self, load: Load, table: str, seen: DataFrame, keys: list[str], id_col: str) -> DataFrame:
+        """The ``keys`` in ``seen`` that ``table`` lacks, numbered on from its highest ``id_col``.
+
+        ``seen`` has a ``first_day``.  Numbers follow the first day, then the keys, so days loaded later never renumber.
+        """
+        new = seen.groupBy(*keys).agg(F.min("first_day").alias("first_day"))
+        stored, top = self.rows(table, load), 0
+        if stored is not None:
+            known = stored.select(*[F.col(k).alias(f"_{k}") for k in keys])
+            new = new.join(known, reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), "left_anti")
+            top = stored.agg(F.max(id_col)).first()[0] or 0
+        return number_in_order(new, [F.col("first_day"), *[F.col(k) for k in keys]], id_col, start=top)
+
     def upsert(self, load: Load, table: str, rows: DataFrame, keys: list[str], version: tuple[str, ...]) -> DataFrame:
         """Store the row with the greatest ``version`` of each key if it is newer than the stored one; returns those rows."""
         latest = pick_per_key(rows, keys, [F.col(c) for c in version], highest=True)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from jsonloom.functions import convert
 from jsonloom.functions.json import field, kind, parse_valid
 from jsonloom.operators.merge import pick_per_key
+from jsonloom.operators.nearest import nearest, on_sphere
 from jsonloom.plans.observations import ObservationRun
 from jsonloom.plans.weather import WeatherRun
 from jsonloom.session import Run, read_table
@@ -65,6 +66,22 @@ def city_names(docs: DataFrame, doc: str, feed: str) -> DataFrame:
         "api_id IS NOT NULL AND city_name IS NOT NULL")
 
 
+def answer_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """The current weather of the ``req_cnt`` cities nearest to the centre of each request.
+
+    A city is where its latest observation puts it.  Cities and requests without valid coordinates are left out.
+    Each centre is searched once, for the most cities that any request wants there.
+    """
+    cities = pick_per_key(history, ["city_api_id"], [F.col("obs_ts")], highest=True).where(on_sphere("lat", "lon")).select(
+        "city_api_id", "city_name", "lat", "lon", "obs_ts", "temp", "pressure", "humidity")
+    requests = requests.where(on_sphere("req_lat", "req_lon")).select(
+        "fetch_id", F.col("req_lat").alias("q_lat"), F.col("req_lon").alias("q_lon"), "req_cnt")
+    centres = requests.groupBy("q_lat", "q_lon").agg(F.max("req_cnt").alias("n_wanted"))
+    answers = nearest(centres, cities, "city_api_id", "n_wanted")
+    return requests.join(answers, ["q_lat", "q_lon"]).where("rank <= req_cnt").select(
+        "fetch_id", "rank", "city_api_id", "city_name", "distance_m", "obs_ts", "temp", "pressure", "humidity")
+
+
 # ---------------------------------------------------------------- queries ---
 
 def observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +96,11 @@ def hourly_city_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly(observation_history(spark, data_dir))
 
 
+def answer_area_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every area request answered from stored observations instead of the feed."""
+    return answer_requests(read_table(spark, data_dir, "weather_envelopes"), observation_history(spark, data_dir))
+
+
 def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names of the cities that have several, and how often each feed uses them."""
     listed = read_table(spark, data_dir, "city_list").select(parse_valid("entry_json").alias("doc"))

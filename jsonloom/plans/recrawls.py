@@ -48,13 +48,9 @@ class JobTables:
         Days load in order: alone or several at once, the tables come out the same.  A posting replaces
         the stored version only if it was captured later.
         """
-        load = self.store.begin([])
-        days = [d for d in sorted(days) if d not in load.batches]
+        load, days = self.store.begin_days(days)
         if not days:
             return False
-        if load.batches and days[0] < max(load.batches):
-            raise ValueError(f"{days[0]} comes before a day already loaded")
-        load.batches += days
         with staging(self.spark, "jobs") as run:
             job = JobsRun(self.spark, pages.where(F.to_date("captured_at").cast("string").isin(days)), run)
             typed = run.write(job.jobs.where("id IS NOT NULL").select(
@@ -70,13 +66,8 @@ class JobTables:
     def _link(self, typed: DataFrame, changed: DataFrame, load) -> None:
         """Number the locations that are new, and link the changed jobs to theirs."""
         seen = typed.select(F.to_date("captured_at").alias("first_day"), F.explode("locations").alias("loc"))
-        seen = seen.groupBy("loc").agg(F.min("first_day").alias("first_day"))
-        stored = self.store.rows("locations", load)
-        if stored is not None:
-            seen = seen.join(stored, "loc", "left_anti")
-        top = stored.agg(F.max("location_id")).first()[0] or 0 if stored is not None else 0
         city, state = split_city_state(F.col("loc"))
-        new = number_in_order(seen, [F.col("first_day"), F.col("loc")], "location_id", start=top)
+        new = self.store.unseen(load, "locations", seen, ["loc"], "location_id")
         self.store.add(load, "locations", new.select("location_id", "loc", city.alias("city"), state.alias("state"), "first_day"))
         links = changed.select("id", F.explode("locations").alias("loc")).join(
             self.store.rows("locations", load).select("loc", "location_id"), "loc")
