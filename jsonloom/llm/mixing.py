@@ -3,7 +3,7 @@
 Documents are summed by membership pattern (the set of sources that a document
 counts for), so the flow network has a node per pattern and per source,
 however many documents there are.  Words flow from patterns to the quotas of
-their sources; every further pass over the same documents costs more than the
+their sources; networks without a common source are solved apart, in parallel.  Every further pass over the same documents costs more than the
 one before, so repetition is spread before it is deepened.  Within a pattern, a
 seeded order decides which documents get the last, partial pass.
 """
@@ -13,35 +13,37 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jsonloom.llm.graphs import components
 from jsonloom.llm.tables import computed, stored_side
+from jsonloom.operators.ids import number_in_order
 from jsonloom.session import materialize
 
 SLOTS = 1024  # steps of the seeded order; each is cut into as many again
 
 
-def targets(sizes: Sequence[float], weights: Sequence[float], share: float = 1.5,
-            most: float = 2.0) -> list[float]:
-    """Words wanted of each source: ``share`` of all words, dealt by weight.
+def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
+                   most: float = 2.0) -> DataFrame:
+    """Number each ``source`` by code point, null last, and add its ``target`` in words.
 
-    No target passes ``most`` times its source's size; what is over is dealt
-    again among the others, by weight, until none is above.
+    ``share`` of all words is dealt by weight.  No target passes ``most`` times its ``source_size``; what is over is
+    dealt again among the others, by weight, until none is above.  Only sums reach the driver.
     """
-    out, free = [0.0] * len(sizes), set(range(len(sizes)))
-    rest = share * sum(sizes)
-    while free:
-        unit = rest / sum(weights[i] for i in free)
-        full = {i for i in free if unit * weights[i] > most * sizes[i]}
-        for i in full or free:
-            out[i] = most * sizes[i] if full else unit * weights[i]
-        if not full:
-            break
-        rest -= sum(out[i] for i in full)
-        free -= full
-    return out
+    numbered = number_in_order(sizes, [F.col("source").isNull(), F.col("source")], "source_no")
+    turn = ((F.col("source_no") - 1) % len(weights) + 1).cast("int")
+    sources = materialize(numbered.withColumn("weight", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), turn)))
+    unit, n_full = 0.0, None
+    while True:
+        full = F.col("weight") * unit > F.col("source_size") * most
+        now = sources.agg(F.count_if(full).alias("n"), F.sum("source_size").alias("size"), F.sum(F.when(~full, F.col("weight"))).alias("open"),
+                          F.coalesce(F.sum(F.when(full, F.col("source_size"))), F.lit(0)).alias("full")).first()
+        if now.n == n_full or not now.open:
+            return sources.withColumn("target", F.least(F.col("weight") * unit, F.col("source_size") * most)).drop("weight")
+        unit, n_full = (share * now["size"] - most * now.full) / now.open, now.n
 
 
 def route(supply: Sequence[float], members: Sequence[Sequence[int]], quota: Sequence[float],
@@ -91,6 +93,25 @@ def route(supply: Sequence[float], members: Sequence[Sequence[int]], quota: Sequ
         wanted[path[0][1]] -= amount
 
 
+def solve_network(members: pd.DataFrame, most: int) -> list[tuple]:
+    """Pattern, supply, words wanted, and summed size and target of its sources, for each pattern of one network.
+
+    ``members`` has a row per pattern and source.
+    """
+    quota = dict(zip(members.source_no, members.target))
+    at = {source: i for i, source in enumerate(sorted(quota))}
+    patterns: dict[str, list] = {}
+    for pattern, supply, source, size, target in sorted(zip(
+            members.pattern, members.supply, members.source_no, members.source_size, members.target)):
+        of = patterns.setdefault(pattern, [supply, [], 0, 0.0])
+        of[1].append(at[source])
+        of[2] += size
+        of[3] += target
+    sent = route([of[0] for of in patterns.values()], [of[1] for of in patterns.values()], [quota[s] for s in at], most).sum(axis=1)
+    return [(pattern, float(supply), float(min(words, most * supply)), int(size), float(target))
+            for (pattern, (supply, _, size, target)), words in zip(patterns.items(), sent)]
+
+
 def take_documents(sized: DataFrame, wanted: DataFrame, seed: int = 42) -> DataFrame:
     """Add ``taken``: the words that each document of a pattern contributes.
 
@@ -130,9 +151,33 @@ def take_documents(sized: DataFrame, wanted: DataFrame, seed: int = 42) -> DataF
         .cast("long").alias("taken"))
 
 
+def plan_patterns(patterns: DataFrame, weights: Sequence[float], share: float, most: int) -> DataFrame:
+    """Words ``wanted`` of each pattern, with the summed size and target of its sources.
+
+    ``patterns`` has ``pattern``, its ``sources`` and their words, ``supply``.  Sources that no document links
+    share no words, so the flow network falls apart into components, each solved in a task of its own.
+    """
+    members = patterns.select("pattern", "supply", F.explode("sources").alias("source"))
+    sources = source_targets(members.groupBy("source").agg(F.sum("supply").alias("source_size")), weights, share, most)
+    named = stored_side(sources.withColumnRenamed("source", "_source"))
+    members = materialize(members.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("source", "_source"))
+    first = members.groupBy("pattern").agg(F.min("source_no").alias("a"), F.collect_list("source_no").alias("all"))
+    whole = components(first.select("a", F.explode("all").alias("b")))
+    members = members.join(stored_side(whole), F.col("source_no") == F.col("node"), "left").withColumn(
+        "network", F.coalesce("component", "source_no"))
+
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        solved = [solve_network(network, most) for _, network in rows.groupby("network")]
+        return pd.DataFrame([row for network in solved for row in network], columns=["pattern", "supply", "wanted", "source_size", "target"])
+
+    # A call costs more than a small network, so each gets some thousand rows of whole networks.
+    calls = 1 + members.count() // 5000
+    return members.groupBy(F.pmod(F.xxhash64("network"), F.lit(calls))).applyInPandas(
+        solve, "pattern string, supply double, wanted double, source_size long, target double")
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
-                most: int = 2, seed: int = 42, max_patterns: int = 10_000,
-                carried: Sequence[str] = ()) -> DataFrame:
+                most: int = 2, seed: int = 42, carried: Sequence[str] = ()) -> DataFrame:
     """How many words of each document a mix of the sources takes.
 
     ``source`` is a text, or an array of texts where sources overlap.  Sources in
@@ -141,8 +186,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     ``taken``: a document is taken whole, 0 to ``most`` times.  Null ids and repeated rows
     are documents like any other; empty texts have size 0 and give nothing.
     The columns ``carried`` of ``docs`` stay on their rows.
-    The network of patterns is solved in one place, so more than
-    ``max_patterns`` distinct source sets raise an error.
+    There may be any number of sources; those that overlap, directly or through others, are balanced in one task.
     """
     if dict(docs.dtypes)["source"].startswith("array"):
         pattern = F.array_sort(F.array_distinct(F.coalesce("source", F.array(F.lit(None).cast("string")))))
@@ -152,23 +196,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         [len(t.split()) if t else 0 for t in texts], pa.int64()))
     sized = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.to_json(pattern).alias("pattern"),
                                     pattern.alias("sources"), size.alias("size"), *carried))
-    rows = sized.groupBy("pattern").agg(F.first("sources").alias("sources"),
-                                        F.sum("size").alias("size")).limit(max_patterns + 1).collect()
-    if len(rows) > max_patterns:
-        raise ValueError(f"more than {max_patterns} distinct source sets")
-    rows.sort(key=lambda r: r.pattern)
-    names = sorted({s for r in rows for s in r.sources}, key=lambda s: (s is None, s or ""))
-    at = {s: i for i, s in enumerate(names)}
-    members = [[at[s] for s in r.sources] for r in rows]
-    supply = [r["size"] for r in rows]
-    size = [sum(n for n, m in zip(supply, members) if i in m) for i in range(len(names))]
-    goal = targets(size, [weights[i % len(weights)] for i in range(len(names))], share, most)
-    sent = route(supply, members, goal, most).sum(axis=1) if rows else []
-    spark = docs.sparkSession
-    plan = spark.createDataFrame(
-        [(r.pattern, float(n), float(min(w, most * n)), sum(size[i] for i in m),
-          float(sum(goal[i] for i in m))) for r, n, w, m in zip(rows, supply, sent, members)],
-        "pattern string, supply double, wanted double, source_size long, target double")
+    patterns = materialize(sized.groupBy("pattern").agg(F.first("sources").alias("sources"), F.sum("size").alias("supply")))
+    plan = stored_side(plan_patterns(patterns, weights, share, most))
     taken = take_documents(sized.drop("sources"), plan, seed)
-    return taken.join(F.broadcast(plan.select("pattern", "source_size", "target")), "pattern").select(
+    return taken.join(plan.select("pattern", "source_size", "target"), "pattern").select(
         "doc_id", "size", "source_size", "target", "taken", *carried)

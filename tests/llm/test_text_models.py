@@ -175,6 +175,37 @@ def test_overlapping_sources_share_documents(spark):
     assert sent.sum(axis=1).max() <= 100 + 1e-6  # nothing is repeated while other words are left
 
 
+def _targets(sizes, weights, share=1.5, most=2):
+    """Words wanted of each source, dealt again until none is above its limit."""
+    out, free, rest = [0.0] * len(sizes), set(range(len(sizes))), share * sum(sizes)
+    while free:
+        unit = rest / sum(weights[i % len(weights)] for i in free)
+        full = {i for i in free if unit * weights[i % len(weights)] > most * sizes[i]}
+        for i in full or free:
+            out[i] = most * sizes[i] if full else unit * weights[i % len(weights)]
+        if not full:
+            break
+        rest -= sum(out[i] for i in full)
+        free -= full
+    return out
+
+
+def test_many_sources_and_a_few_that_overlap(spark):
+    """20,000 sources, most on their own; null and empty sources, sources without words, and no rows at all."""
+    rng = random.Random(5)
+    sizes = {f"s{i:05d}": rng.choice([0, 1, 5, 40]) for i in range(20_000)} | {None: 7, "": 3}
+    rows = [(i, "w " * n, s) for i, (s, n) in enumerate(sizes.items())]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in mixing.mix_sources(df).collect()}
+    order = sorted(rows, key=lambda r: (r[2] is None, r[2] or ""))
+    want = _targets([sizes[r[2]] for r in order], (5, 2, 1))
+    assert len(got) == len(rows)
+    for (i, _, s), target in zip(order, want):
+        assert got[i].target == pytest.approx(target) and got[i].source_size == sizes[s]
+        assert abs(got[i].taken - target) <= sizes[s] / 2 + 1e-6  # one document, taken 0, 1 or 2 times
+    assert mixing.mix_sources(df.limit(0)).count() == 0
+
+
 ARTICLE = "<h1>Title of it</h1><p>First words of the article are here.</p>{}<p>More words follow here in the text.</p>"
 
 
