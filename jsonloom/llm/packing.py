@@ -84,96 +84,123 @@ def fewest(counts: dict[int, int], size: int) -> int:
     return best
 
 
-def dominated(chosen: list[int], free: int, lengths: list[int], counts: dict[int, int]) -> bool:
-    """Whether some unused piece can take the place of pieces that are no longer than it together."""
-    used, total = Counter(chosen), sum(chosen)
-    for length in lengths:
-        if counts[length] <= used[length]:
-            continue
-        low = max(0, total + length - free)
-        if low > length:
-            continue
-        sums = 1
-        for x in chosen:
-            if x != length:
-                sums |= sums << x
-        if sums >> low & ((1 << length - low + 1) - 1):
-            return True
-    return False
+def sums(pieces: Filling) -> int:
+    """Lengths that some of ``pieces`` have together, as the bits of a number."""
+    found = 1
+    for length, n in pieces:
+        while n:
+            part = (n + 1) // 2
+            found |= found << part * length
+            n -= part
+    return found
 
 
-def completions(counts: dict[int, int], free: int, waste: range, steps: list[int]) -> Iterator[list[int]]:
+def dominated(chosen: Filling, empty: int, left: dict[int, int], open_: int) -> bool:
+    """Whether some unused piece can take the place of pieces that are no longer than it together.
+
+    ``empty`` is the room that ``chosen`` leaves; the bits of ``open_`` are the lengths that have pieces in ``left``.
+    """
+    own = sum(1 << length for length, _ in chosen)
+    if sums((*chosen, (1, empty))) & open_ & ~own:
+        return True
+    return any(left[x] > n and sums((*(c for c in chosen if c[0] != x), (1, empty))) >> x & 1 for x, n in chosen)
+
+
+def completions(left: dict[int, int], open_: int, free: int, waste: range, steps: list[int]) -> Iterator[Filling]:
     """Undominated ways to fill ``free`` that leave an amount in ``waste`` empty, long pieces first.
 
     Each step of the search takes one from ``steps[0]``; it ends when none are left.
     """
-    lengths = [x for x in sorted(counts, reverse=True) if x <= free and counts[x]]
-    below = np.cumsum([x * counts[x] for x in reversed(lengths)])[::-1].tolist() + [0]
-    stack = [(0, free, [])]
+    least, total, rest = (open_ & -open_).bit_length() - 1, 0, open_
+    below = {}  # length of all pieces up to each length, while they can't fill the bin
+    while rest and total < free:
+        length = (rest & -rest).bit_length() - 1
+        total += length * left[length]
+        below[length] = total
+        rest &= rest - 1
+    stack = [(open_.bit_length(), 0, free, ())]
     while stack and steps[0] > 0:
         steps[0] -= 1
-        at, left, chosen = stack.pop()
-        if left - below[at] >= waste.stop:
-            continue  # all that is left can't fill it
-        while at < len(lengths) and lengths[at] > left:
-            at += 1
-        if at == len(lengths):
-            if left in waste and not dominated(chosen, free, lengths, counts):
-                yield chosen
+        length, each, room, chosen = stack.pop()
+        if each:
+            if room - (each - 1) * length >= 2 * least:
+                stack.append((length, each - 1, room, chosen))  # tried last
+            room, chosen = room - each * length, (*chosen, (length, each))
+        shorter = (open_ & ((1 << min(length, room + 1)) - 1)).bit_length() - 1
+        if shorter > 0:
+            if room - below.get(shorter, room) < waste.stop:  # else all that is left can't fill it
+                stack.append((shorter, min(left[shorter], room // shorter), room, chosen))
+        elif room in waste and not dominated(chosen, room, left, open_):
+            yield chosen
+
+
+def pack_within(counts: dict[int, int], size: int, spare: int, steps: list[int]) -> list[tuple[Filling, int]] | None:
+    """A packing that leaves at most ``spare`` empty in all its bins, or None if there is none or ``steps`` run out.
+
+    The bin of the longest piece left is filled in every undominated way, the fullest first, and each filling is
+    repeated as often as the pieces allow, then less often.  All branches share the counts of the pieces left.
+    """
+    left = dict(counts)
+    closed: set[Filling] = set()  # fillings whose every number of repeats is tried above or beside a branch
+
+    def branches(open_: int, spare: int) -> Iterator[tuple[Filling, int, int, int]]:
+        longest = open_.bit_length() - 1
+        others = open_ if left[longest] > 1 else open_ ^ 1 << longest
+        tried, low = [], 0
+        while low <= min(spare, size - longest):
+            waste = range(low, min(spare, 4 * low) + 1)
+            left[longest] -= 1
+            for chosen in completions(left, others, size - longest, waste, steps):
+                left[longest] += 1
+                use = Counter(dict(chosen)) + Counter([longest])
+                filling = tuple(sorted(use.items(), reverse=True))
+                if filling not in closed:
+                    closed.add(filling)
+                    tried.append(filling)
+                    wasted = size - sum(x * k for x, k in filling)
+                    most = min(left[x] // k for x, k in filling)
+                    for times in range(min(most, spare // wasted) if wasted else most, 0, -1):
+                        for x, k in filling:
+                            left[x] -= k * times
+                        yield filling, times, open_ ^ sum(1 << x for x in use if not left[x]), spare - wasted * times
+                        for x, k in filling:
+                            left[x] += k * times
+                left[longest] -= 1
+            left[longest] += 1
+            low = waste.stop
+        closed.difference_update(tried)
+
+    path: list[tuple[Filling, int]] = []
+    nodes = [branches(sum(1 << x for x in counts), spare)]
+    while nodes and steps[0] > 0:
+        step = next(nodes[-1], None)
+        if step is None:
+            nodes.pop()
+            if path:
+                path.pop()
             continue
-        length = lengths[at]
-        if left >= 2 * lengths[-1] or counts[length] == chosen.count(length):
-            stack.append((at + 1, left, chosen))  # without another of this length; tried last
-        if counts[length] > chosen.count(length):
-            stack.append((at, left - length, [*chosen, length]))
+        path.append(step[:2])
+        if not step[2]:
+            return path
+        nodes.append(branches(*step[2:]))
+    return None
 
 
 def plan_bins(counts: dict[int, int], size: int, steps: int = 100_000) -> list[tuple[Filling, int]]:
     """Fillings and their repeats that hold ``counts`` pieces per length in few bins.
 
-    Best fit gives the first solution.  While it needs more bins than the lower bound, a depth-first search
-    fills the bin of the longest piece left in every undominated way, the fullest first, and gives up a branch
-    once its waste exceeds that of a packing with one bin less.  Packing is NP-hard, so the search ends after ``steps``.
-    With up to 60 pieces each filling is used once, so that all packings are open, else as often as the counts allow.
+    Best fit gives the first solution.  While it needs more bins than the lower bound, a depth-first search looks for
+    a packing with one bin less.  Packing is NP-hard, so the search ends after ``steps``.
     """
     counts = {x: n for x, n in counts.items() if n}
     best, bound = best_fit(counts, size), fewest(counts, size)
     total = sum(x * n for x, n in counts.items())
-    n_best, single, left_steps = sum(t for _, t in best), sum(counts.values()) <= 60, [steps]
-
-    def branches(left: dict[int, int], spare: int) -> Iterator[tuple[Filling, int, dict[int, int], int]]:
-        longest = max(left)
-        others = {**left, longest: left[longest] - 1}
-        low = 0
-        while low <= spare and low <= size - longest:
-            waste = range(low, min(spare, 4 * low) + 1)
-            for chosen in completions(others, size - longest, waste, left_steps):
-                use = Counter([longest, *chosen])
-                wasted = size - longest - sum(chosen)
-                times = 1 if single else min(left[x] // k for x, k in use.items())
-                if wasted:
-                    times = min(times, spare // wasted)
-                rest = {x: n - use[x] * times for x, n in left.items() if n > use[x] * times}
-                yield tuple(sorted(use.items(), reverse=True)), times, rest, spare - wasted * times
-            low = waste.stop
-
-    while n_best > bound and left_steps[0] > 0:
-        path: list[tuple[Filling, int]] = []
-        nodes = [branches(counts, (n_best - 1) * size - total)]
-        while nodes:
-            step = next(nodes[-1], None)
-            if step is None:
-                nodes.pop()
-                if path:
-                    path.pop()
-                continue
-            path.append(step[:2])
-            if not step[2]:
-                break
-            nodes.append(branches(*step[2:]))
-        if not nodes:
+    left_steps = [steps]
+    while (n_best := sum(t for _, t in best)) > bound:
+        better = pack_within(counts, size, (n_best - 1) * size - total, left_steps)
+        if better is None:
             break  # no packing with fewer bins, or out of steps
-        best, n_best = path, sum(t for _, t in path)
+        best = better
     return best
 
 

@@ -196,6 +196,17 @@ def test_plans_hold_every_piece_in_the_fewest_bins():
     assert better  # the search found packings that best fit missed
 
 
+def test_many_pieces_are_packed_as_well_as_few():
+    counts = {8: 25, 3: 28, 6: 38, 7: 36}
+    plan = packing.plan_bins(counts, 20)
+    held = Counter()
+    for filling, times in plan:
+        assert sum(length * k for length, k in filling) <= 20
+        held.update({length: k * times for length, k in filling})
+    assert held == counts
+    assert sum(times for _, times in plan) == packing.fewest(counts, 20) == 39
+
+
 @pytest.fixture(scope="module")
 def tokenizer() -> str:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
