@@ -41,6 +41,8 @@ from jsonloom.session import Run, read_table
 from jsonloom.sources.tables import broadcast_if_small
 
 ICON_PREFIX = "http://icons.example.org/img/w/"
+ROWS_PER_TASK = 2_000_000  # of the analysis view
+MAX_TASKS = 20_000
 
 CITY_FIELDS = (
     Field.of("city_name", "name"),
@@ -218,6 +220,25 @@ class WeatherRun:
         return self.run.write(numbered.select("id", "city_id", "weather_forecast_id"),
                               "condition_bridge")
 
+    def _city_conditions(self) -> DataFrame:
+        """The conditions in each city's bridge rows, and how often each is listed there."""
+        f = broadcast_if_small(self.conditions.select(
+            F.col("id").alias("weather_forecast_id"), F.col("category").alias("forecast"),
+            F.col("description").alias("forecast_description"),
+            F.col("icon_url").alias("forecast_icon_url")))
+        x = self.condition_bridge.where("city_id IS NOT NULL").groupBy(
+            F.col("city_id").alias("x_city"), "weather_forecast_id").agg(F.count("*").alias("times"))
+        condition = F.struct("forecast", "forecast_description", "forecast_icon_url", F.col("times").cast("int").alias("times"))
+        return self.run.write(x.join(f, "weather_forecast_id", "left").groupBy("x_city").agg(
+            F.collect_list(condition).alias("conditions"), F.sum("times").alias("n_rows")), "city_conditions")
+
+    def _analysis_tasks(self, observations: DataFrame, listed: DataFrame) -> int:
+        """Tasks for the analysis rows, which grow with the square of a city's observations."""
+        per_city = observations.groupBy("w_city").agg(F.count("*").alias("n"))
+        rows = per_city.join(listed, F.col("x_city") == F.col("w_city"), "left").agg(
+            F.sum(F.col("n") * F.coalesce("n_rows", F.lit(1)))).first()[0] or 0
+        return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), min(rows // ROWS_PER_TASK, MAX_TASKS))
+
     @cached_property
     def analysis(self) -> DataFrame:
         w = self.linked.select(F.col("id").alias("w_id"), "captured_at", "captured_by",
@@ -226,15 +247,13 @@ class WeatherRun:
         c = self.cities.select(F.col("id").alias("city_id"), "city_name",
                                F.col("api_id").alias("api_city_id"),
                                F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
-        x = self.condition_bridge.select(F.col("city_id").alias("x_city"), "weather_forecast_id")
-        f = broadcast_if_small(self.conditions.select(
-            F.col("id").alias("weather_forecast_id"), F.col("category").alias("forecast"),
-            F.col("description").alias("forecast_description"),
-            F.col("icon_url").alias("forecast_icon_url")))
+        listed = self._city_conditions()
         view = (w.join(m, w["w_id"] == m["weather_api_data_id"], "left")
                 .join(c, F.col("w_city") == c["city_id"], "left")
-                .join(x, F.col("x_city") == F.col("city_id"), "left")
-                .join(f, "weather_forecast_id", "left")
+                .join(listed, F.col("x_city") == F.col("city_id"), "left").drop("n_rows")
+                .repartition(self._analysis_tasks(w, listed))
+                .select("*", F.inline_outer("conditions"))
+                .select("*", F.explode(F.sequence(F.lit(1), F.coalesce("times", F.lit(1)))))
                 .select(*ANALYSIS_COLUMNS))
         view.createOrReplaceTempView("weather_analysis")
         return self.spark.table("weather_analysis")

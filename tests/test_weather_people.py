@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from jsonloom.plans import people, weather
 
@@ -80,6 +82,23 @@ def test_analysis_and_city_filter(spark, tables, wrun):
     assert rules["city_id_unique"] == 0 and rules["observation_city_orphans"] == 0
 
 
+def test_analysis_of_a_city_with_many_observations_is_spread(spark):
+    def seen(name, conditions):
+        return {"id": 1, "name": name, "coord": {"lat": 1.5, "lon": 2.5}, "dt": 1767225600, "main": {"temp": 1.5}, "weather": conditions}
+    icons = [{"id": 500, "main": "Rain", "description": "light rain", "icon": i} for i in ("10d", "10n")]
+    often = [seen("Often", [icons[i % 2]] * (i % 3)) for i in range(90)]  # 90 bridge rows, each matching two icons
+    response = json.dumps({"list": [*often, seen("Dry", []), seen("Dry", [])]})
+    landed = spark.createDataFrame([(1, 1.0, 2.0, 99, response)], "fetch_id long, req_lat double, req_lon double, req_cnt int, response string")
+    run = weather.WeatherRun(spark, landed.selectExpr("*", "timestamp'2026-01-01' AS captured_at", "'a' AS captured_by"))
+    rows = run.analysis.withColumn("task", F.spark_partition_id()).groupBy("city_name", "forecast_icon_url", "task").count().collect()
+    total, per_task = Counter(), Counter()
+    for r in rows:
+        total[r.city_name, r.forecast_icon_url and r.forecast_icon_url[-7:]] += r["count"]
+        per_task[r.task] += r["count"]
+    assert total == {("Often", "10d.png"): 90 * 90, ("Often", "10n.png"): 90 * 90, ("Dry", None): 2}
+    assert max(per_task.values()) <= 90 * 90
+
+
 def test_pattern_search_matches_model(spark, tables):
     pattern = {"sys": {"country": "DK"}, "weather": [{"main": "Rain"}]}
     got = {r.id for r in weather.observations_containing_pattern(spark, tables, pattern).collect()}
