@@ -63,6 +63,10 @@ def nearest(queries: DataFrame, points: DataFrame, id_col: str, count: str) -> D
         F.max("level").alias("_full"))
     # A point in the same cube of side s is within s * sqrt(3), and so within the cubes of side 2 * s around.
     places = places.join(full, ["q_lat", "q_lon"], "left").withColumn("level", F.greatest(F.col("_full") - 1, F.lit(0)))
+    # A query reads many points, so few queries are already work for all tasks.  They are dealt by a text, as the window
+    # below would move all the points again if it were dealt by doubles.
+    places = places.withColumn("_place", F.concat_ws(" ", "q_lat", "q_lon")).repartition(
+        int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_place")
     for name, own in zip(CUBE[1:], _cube("_from", F.col("level"))):
         places = places.withColumn(f"_{name}", own)
     for name in CUBE[1:]:
@@ -71,6 +75,6 @@ def nearest(queries: DataFrame, points: DataFrame, id_col: str, count: str) -> D
     apart = reduce(lambda a, b: a + b, [F.pow(F.col("_from")[a] - F.col("_at")[a], 2) for a in range(3)])
     found = found.where(F.col("_full").isNull() | (apart <= F.pow(F.lit(2.0), 4 - 2 * F.col("_full"))))
     metres = F.round(great_circle(F.col("q_lat"), F.col("q_lon"), F.col("lat"), F.col("lon"))).cast("long")
-    rank = F.row_number().over(Window.partitionBy("q_lat", "q_lon").orderBy("distance_m", id_col))
+    rank = F.row_number().over(Window.partitionBy("_place").orderBy("distance_m", id_col))
     return (found.withColumn("distance_m", metres).withColumn("rank", rank).where(F.col("rank") <= F.col(count))
             .select("q_lat", "q_lon", *points.columns, "distance_m", "rank"))

@@ -17,7 +17,7 @@ from jsonloom.operators.merge import pick_per_key
 from jsonloom.operators.nearest import nearest, on_sphere
 from jsonloom.plans.observations import ObservationRun
 from jsonloom.plans.weather import WeatherRun
-from jsonloom.session import Run, read_table
+from jsonloom.session import Run, materialize, read_table
 from jsonloom.streaming.feeds import type_observation
 
 HISTORY_COLUMNS = ("city_api_id", "obs_ts", "city_name", "country", "lat", "lon", "temp", "pressure", "humidity",
@@ -33,7 +33,8 @@ def area_observations(run: WeatherRun) -> DataFrame:
 
 def stream_observations(run: ObservationRun) -> DataFrame:
     """Typed observations of the stream, arrived when their message was first received."""
-    docs = run.deduped.withColumn("doc", parse_valid("payload")).where(kind("doc") == "object")
+    parsed = materialize(run.deduped.select("msg_id", "published_at", "received_at", parse_valid("payload").alias("doc")))
+    docs = parsed.where(kind("doc") == "object")
     return (type_observation(docs, keep=("received_at",)).drop("published_at")
             .withColumnRenamed("received_at", "arrived_at").withColumn("source", F.lit("stream")))
 
@@ -42,9 +43,10 @@ def merge_observations(*feeds: DataFrame) -> DataFrame:
     """One row per city and observation time, taken whole from the copy that arrived last.
 
     Ties go to the stream, then to the higher id.  ``n_copies`` counts the copies of all feeds.  A city with very
-    many observations is no hot key, as each of its times is a key of its own.
+    many observations is no hot key, as each of its times is a key of its own.  The typed rows are written first: the
+    filter and the comparisons would convert their members again.
     """
-    rows = reduce(DataFrame.unionByName, feeds).where("city_api_id IS NOT NULL AND obs_ts IS NOT NULL")
+    rows = materialize(reduce(DataFrame.unionByName, feeds)).where("city_api_id IS NOT NULL AND obs_ts IS NOT NULL")
     latest = pick_per_key(rows, ["city_api_id", "obs_ts"], [F.col("arrived_at"), F.col("source") == "stream", F.col("msg_id")],
                           highest=True, count_as="n_copies")
     return latest.select(*HISTORY_COLUMNS)

@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from jsonloom.operators.nearest import nearest
 from jsonloom.plans.city_weather import answer_requests
@@ -50,3 +51,11 @@ def test_requests_for_the_same_centre_and_invalid_places(spark):
                                      "fetch_id long, req_lat double, req_lon double, req_cnt int")
     rows = sorted((r.fetch_id, r["rank"], r.city_api_id) for r in answer_requests(requests, history).collect())
     assert rows == [(1, 1, 5), (2, 1, 5), (2, 2, 2), (2, 3, 1), (5, 1, 5)]
+
+
+def test_few_queries_are_ranked_by_several_tasks(spark):
+    points = spark.createDataFrame([(i, *p) for i, p in enumerate(_places(300, 3))], "id long, lat double, lon double")
+    queries = spark.createDataFrame([(*p, 50) for p in _places(20, 4)], "q_lat double, q_lon double, n int")
+    found = nearest(queries, points, "id", "n").withColumn("task", F.spark_partition_id())
+    per_task = [r["count"] for r in found.groupBy("task").count().collect()]
+    assert max(per_task) <= sum(per_task) / 2
