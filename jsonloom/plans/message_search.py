@@ -57,8 +57,7 @@ class MessageSearch:
             docs = self.store.add(load, "messages", new.select(
                 "msg_id", F.to_date("received_at").alias("day"), parse_valid("payload").alias("doc")))
             tokens = path_hash_tokens(walk(docs, ["msg_id"], "doc", keep_value=True), ["msg_id"])
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            self.store.add(load, "postings", tokens.repartitionByRange(n, "token", "msg_id").sortWithinPartitions("token"))
+            self.store.add(load, "postings", tokens.sortWithinPartitions("token"))
             self.store.commit(load)
         return True
 
